@@ -38,7 +38,10 @@ from .requests import line_totals
 DateLike = dt.date | str
 
 
-def date_lit(d: DateLike) -> Column:
+def date_lit(d: DateLike | Column) -> Column:
+    """A date literal from a date or ISO text; a Column passes through."""
+    if isinstance(d, Column):
+        return d
     return F.lit(str(d)).cast("date")
 
 
