@@ -73,3 +73,22 @@ def choose_first(
         flag, F.row_number().over(in_bucket) <= F.col("_rest")
     )
     return whole.unionByName(boundary).drop("_u", "_b", "_state", "_rest")
+
+
+def dense_ids(
+    df: DataFrame, key_cols: Sequence[str], first_id: int, seed: int = 0, bits: int = DEFAULT_BUCKET_BITS, col: str = "id"
+) -> DataFrame:
+    """``df`` plus ``col``: distinct ids first_id, first_id + 1, … in a fixed order of ``key_cols``.
+
+    The order (seeded hash, then key) does not depend on partitioning, so
+    recomputing the same input gives every row the same id.  Ids are numbered
+    per hash bucket plus the bucket's offset, never in one global window.
+    """
+    tagged = df.withColumn("_u", seeded_order(key_cols, seed)).withColumn("_b", F.shiftright(F.col("_u"), 64 - bits))
+    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(F.lit(0)).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    joined = tagged.join(F.broadcast(offsets), "_b", "inner")
+    in_bucket = Window.partitionBy("_b").orderBy("_u", *key_cols)
+    ident = F.lit(int(first_id)) + F.col("_off") + F.row_number().over(in_bucket) - 1
+    return joined.withColumn(col, ident.cast("bigint")).drop("_u", "_b", "_off")
