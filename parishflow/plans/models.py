@@ -141,6 +141,24 @@ def retrain_and_register(
         split.unpersist()
 
 
+def train_and_save(
+    spark: SparkSession,
+    tables_dir: str,
+    model_store: str,
+    ruta_modelo: str,
+    version: str,
+    test_share: float = 0.25,
+    seed: int = 42,
+    params: md.TreeParams | None = None,
+) -> md.TreeModel:
+    """Train the balanced tree on the stratified training rows of the labelled view and save it
+    under ``<model_store>/<ruta_modelo>`` as ``version``, without registering it."""
+    params = params or md.TreeParams()
+    view = labeled_training_view(spark, tables_dir)
+    split = sp.stratified_split(view, KEY, "etiqueta", test_share, seed)
+    return _fit_and_save(spark, split.filter(F.col("conjunto") == sp.TRAIN), model_store, ruta_modelo, version, params)
+
+
 def load_model(spark: SparkSession, model_store: str, ruta_modelo: str) -> md.TreeModel:
     return md.load_tree(spark, rg.model_path(model_store, ruta_modelo))
 

@@ -13,6 +13,8 @@ from ..operators import features as feat
 from ..operators import scoring as sc
 from ..sources import sinks
 from ..sources.schemas import AI_AUDIT_LOG
+from ..sources.tables import table_path
+from ..streaming.recommend import start_recommend_stream, stream_results
 from .models import active_model
 from .raw import RawTables, resolve_date
 
@@ -115,3 +117,37 @@ def daily_recommendations(
         F.round(F.col("_top"), 2).alias("confidence"),
         "probabilities",
     )
+
+
+def recommend_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    model_store: str,
+    output: str,
+    quarantine: str,
+    audit: str,
+    checkpoint: str,
+    registry: str | None = None,
+    source: str | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Catch up the scoring stream on every request file present, then return all scored requests.
+
+    ``source`` defaults to the request table among the tables.  Progress is
+    kept in ``checkpoint``, so calling this again after new files arrive (or
+    after a stop) scores only what was not scored yet.
+    """
+    row, model = active_model(spark, tables_dir, model_store, registry)
+    query = start_recommend_stream(
+        spark,
+        source or table_path(tables_dir, "peticion_recomendacion"),
+        model,
+        row["version_name"],
+        output,
+        quarantine,
+        audit,
+        checkpoint,
+        files_per_trigger=files_per_trigger,
+    )
+    query.awaitTermination()
+    return stream_results(spark, output)
