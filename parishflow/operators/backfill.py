@@ -33,11 +33,14 @@ def parish_day_activity(
     qty_from: DateLike | Column,
     until: DateLike,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    reduce: bool = True,
 ) -> DataFrame:
     """Per (parroquia_id, fecha ≤ until) with activity: qty, fulfilled and pending counts.
 
     Quantities are only joined for fulfilled requests dated on or after
-    ``qty_from``; older fulfilled requests still count for recency.
+    ``qty_from``; older fulfilled requests still count for recency.  With
+    ``reduce=False`` the rows stay one per (spokesperson, day), for a caller
+    that merges them per parish and day itself.
     """
     last = date_lit(until)
     req = (
@@ -60,7 +63,11 @@ def parish_day_activity(
         .groupBy("vocero_comunal", "fecha")
         .agg(F.sum("qty").alias("qty"), F.sum("ful").alias("ful"), F.sum("pend").alias("pend"))
     )
-    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows)
+    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows).select(
+        "parroquia_id", "fecha", "qty", "ful", "pend"
+    )
+    if not reduce:
+        return attached
     return attached.groupBy("parroquia_id", "fecha").agg(
         F.sum("qty").alias("qty"), F.sum("ful").alias("ful"), F.sum("pend").alias("pend")
     )
@@ -83,13 +90,22 @@ def features_backfill(
     start: DateLike,
     end: DateLike,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Point-in-time daily features for every parish row and every date in [start, end]."""
+    """Point-in-time daily features for every parish row and every date in [start, end].
+
+    ``keys`` (parroquia_id, fecha within the range) restricts the output to
+    those parish-days, e.g. the gaps of a stored table; history still counts.
+    The activity rows and the requested parish-days are shuffled once, by
+    parish: the per-day merge and the windows both reuse that partitioning.
+    """
     qty_from = F.add_months(date_lit(start), -12)
-    activity = parish_day_activity(requests, lines, lookup, qty_from, end, max_broadcast_rows)
-    grid = date_grid(parishes, start, end).withColumn("_grid", F.lit(1))
+    activity = parish_day_activity(requests, lines, lookup, qty_from, end, max_broadcast_rows, reduce=False)
+    wanted = date_grid(parishes, start, end) if keys is None else keys.select("parroquia_id", "fecha")
+    grid = wanted.withColumn("_grid", F.lit(1))
     days = (
         grid.unionByName(activity, allowMissingColumns=True)
+        .repartition("parroquia_id")
         .groupBy("parroquia_id", "fecha")
         .agg(
             F.sum("qty").alias("qty"),

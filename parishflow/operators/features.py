@@ -14,12 +14,15 @@ For an as-of date ``d`` every parish gets one row:
 * ``proyeccion_72h`` = round(consumo_7d * 3 / 7, 2); ``indicador_riesgo`` 0 when
   consumo_7d is 0, else NULL; ``calidad_datos`` 'OK'.
 
-Plan: one scan of requests feeds two narrow branches — the fulfilled requests
-of the 12-month window joined to their line totals, and every fulfilled or
-pending request for recency and backlog.  Both are reduced per spokesperson
-(map-side partial aggregation absorbs a hot spokesperson), attached to parishes
-through the small spokesperson lookup, and reduced per parish.  The stock
-figure is a scalar subquery, evaluated once.
+Plan: requests are read in two narrow projections — the fulfilled requests of
+the 12-month window (the date range is pushed into the scan) joined to their
+line totals, and every fulfilled or pending request for recency and backlog,
+which needs no quantities and so no join.  Reading the request columns twice
+is cheaper than shuffling the whole request history through the line join.
+Both branches are reduced per spokesperson (map-side partial aggregation
+absorbs a hot spokesperson), attached to parishes through the spokesperson
+lookup, and reduced per parish.  The stock figure is a scalar subquery,
+evaluated once.
 """
 
 from __future__ import annotations

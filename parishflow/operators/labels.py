@@ -96,3 +96,14 @@ def complete_rows(view: DataFrame) -> DataFrame:
     """Rows with all of the three consumption figures and both stock figures present."""
     required = ["consumo_7d", "consumo_30d", "promedio_12m", "stock_actual", "stock_minimo"]
     return view.dropna(subset=required)
+
+
+TARGET_NAMES = ["etiqueta", "clase"]
+
+
+def resolve_target(rows: DataFrame) -> DataFrame:
+    """Rows with their label in ``etiqueta``; older exports call it ``clase``.  Fails without either."""
+    for name in TARGET_NAMES:
+        if name in rows.columns:
+            return rows if name == "etiqueta" else rows.withColumnRenamed(name, "etiqueta")
+    raise ValueError(f"no label column: expected one of {TARGET_NAMES}")

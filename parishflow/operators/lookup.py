@@ -8,9 +8,10 @@ parish.id.  Inactive spokespersons and councils still count.
 The chain is resolved once, on the dimension side, into one row per
 spokesperson (:func:`spokesperson_chain`).  Requests then need a single join on
 ``vocero_comunal`` instead of four.  That join is broadcast only when the lookup
-is proven small (:func:`broadcast_if_small`); otherwise it is a shuffle join,
-and adaptive execution splits the partitions of hot spokespersons (one of them
-may file a large share of all requests).
+is proven small (:func:`fits_in`); otherwise it is a shuffle join in which the
+spokespersons holding a large share of the requests (one may file a third of
+them) are split over sub-keys (:func:`salted_join`), so no task receives a
+whole hot spokesperson.
 """
 
 from __future__ import annotations
@@ -20,11 +21,25 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# In a shuffle join, a key holding more than this share of the fact rows is split.
+HOT_KEY_SHARE = 0.01
+# Number of sub-keys a hot key is split into.
+SALT_BUCKETS = 64
+
+
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
 
 
 def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows.
+
+    The answer is remembered per query plan within one application, so a
+    lookup shared by several joins of a job is counted once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _SIZE_CHECKS[key]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -75,18 +90,61 @@ def spokesperson_parish(
     )
 
 
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Key values holding more than ``share`` of the rows (at most 1/share values, so a bounded list)."""
+    total = fact.count()
+    if total == 0:
+        return []
+    threshold = max(1, int(total * share))
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
+    return [r[0] for r in counts.select(key).collect() if r[0] is not None]
+
+
+def salted_join(
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner", order_cols: list[str] | None = None
+) -> DataFrame:
+    """Shuffle join that splits hot keys of ``fact`` over SALT_BUCKETS sub-keys.
+
+    Fact rows of a hot key get a salt from a hash of ``order_cols`` (stable
+    under retries); the matching dimension rows are copied once per salt.  Only
+    hot keys are copied, so the dimension grows by at most
+    SALT_BUCKETS / HOT_KEY_SHARE rows.
+    """
+    hot = hot_keys(fact, fact_key)
+    if not hot:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
+    hot_lit = F.array(*[F.lit(h) for h in hot])
+    salt_source = [F.col(c) for c in (order_cols or fact.columns)]
+    salted_fact = fact.withColumn(
+        "_salt",
+        F.when(F.array_contains(hot_lit, F.col(fact_key)), F.pmod(F.xxhash64(*salt_source), F.lit(SALT_BUCKETS)))
+        .otherwise(F.lit(0)),
+    )
+    salted_dim = dim.withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.array_contains(hot_lit, F.col(dim_key)), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
+            .otherwise(F.array(F.lit(0)))
+        ),
+    ).withColumnRenamed("_salt", "_dim_salt")
+    cond = (salted_fact[fact_key] == salted_dim[dim_key]) & (salted_fact["_salt"] == salted_dim["_dim_salt"])
+    return salted_fact.join(salted_dim, cond, how).drop("_salt", "_dim_salt")
+
+
 def attach_parish(
     requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Inner-join requests (or per-spokesperson aggregates) to the lookup on vocero_comunal = cedula.
 
-    Adds ``parroquia_id`` and ``municipio_id``; rows that reach no parish drop out.
+    Adds ``parroquia_id`` and ``municipio_id``; rows that reach no parish drop
+    out.  A lookup too large to broadcast is joined with hot spokespersons split.
     """
     small = lookup.select(
         F.col("cedula").alias("_cedula"), "parroquia_id", "municipio_id"
     )
-    small = broadcast_if_small(small, max_broadcast_rows)
-    return requests.join(small, requests["vocero_comunal"] == small["_cedula"], "inner").drop("_cedula")
+    if fits_in(small, max_broadcast_rows):
+        return requests.join(F.broadcast(small), requests["vocero_comunal"] == small["_cedula"], "inner").drop("_cedula")
+    return salted_join(requests, small, "vocero_comunal", "_cedula").drop("_cedula")
 
 
 def request_parish_lookup(requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -107,11 +165,11 @@ def orphan_requests(requests: DataFrame, chain: DataFrame, max_broadcast_rows: i
     chain's own reason.  Together with :func:`request_parish_lookup` this
     partitions all requests.
     """
-    reasons = broadcast_if_small(
-        chain.select(F.col("cedula").alias("_cedula"), F.col("motivo").alias("_motivo")), max_broadcast_rows
-    )
-    joined = requests.select("id", "vocero_comunal").join(
-        reasons, F.col("vocero_comunal") == F.col("_cedula"), "left"
-    )
+    reasons = chain.select(F.col("cedula").alias("_cedula"), F.col("motivo").alias("_motivo"))
+    fact = requests.select("id", "vocero_comunal")
+    if fits_in(reasons, max_broadcast_rows):
+        joined = fact.join(F.broadcast(reasons), F.col("vocero_comunal") == F.col("_cedula"), "left")
+    else:
+        joined = salted_join(fact, reasons, "vocero_comunal", "_cedula", "left", ["id"])
     motivo = F.when(F.col("_cedula").isNull(), F.lit("no_spokesperson")).otherwise(F.col("_motivo"))
     return joined.select("id", "vocero_comunal", motivo.alias("motivo")).filter(F.col("motivo").isNotNull())

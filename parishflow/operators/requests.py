@@ -43,12 +43,19 @@ def request_line_quarantine(requests: DataFrame, lines: DataFrame) -> DataFrame:
     output rows.  The request side is reduced to its distinct ids before the join.
     """
     ids = requests.select(F.col("id").alias("_req_id")).distinct()
-    joined = lines.join(ids, lines["solicitud_id"] == F.col("_req_id"), "left")
+    keyed = lines.filter(F.col("solicitud_id").isNotNull())
+    joined = keyed.join(ids, keyed["solicitud_id"] == F.col("_req_id"), "left")
     motivo = (
         F.when(F.col("_req_id").isNull(), F.lit("no_request"))
         .when(F.col("cantidad").isNull(), F.lit("null_quantity"))
     )
-    return joined.select("solicitud_id", "cantidad", motivo.alias("motivo")).filter(F.col("motivo").isNotNull())
+    # Lines without a request id never match; they skip the join instead of
+    # all hashing to one partition.
+    unkeyed = lines.filter(F.col("solicitud_id").isNull()).select(
+        "solicitud_id", "cantidad", F.lit("no_request").alias("motivo")
+    )
+    kept = joined.select("solicitud_id", "cantidad", motivo.alias("motivo")).filter(F.col("motivo").isNotNull())
+    return kept.unionByName(unkeyed)
 
 
 def request_status_summary(requests: DataFrame, lines: DataFrame) -> DataFrame:

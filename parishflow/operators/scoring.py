@@ -67,11 +67,12 @@ def _whole(v: Column, name: str) -> Column:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: usuario, valid, sorted errors and the nine typed fields.
 
-    Copies of a request are identical rows, so one is kept.  A body that is
+    Copies of a request are identical rows, so a plain ``distinct`` (a hash
+    aggregate, partially applied before the shuffle) keeps one.  A body that is
     not a JSON object gives errors ['body'].  Typed fields are NULL unless the
     whole body is valid.
     """
-    distinct = requests.dropDuplicates(["request_id"])
+    distinct = requests.select("request_id", "usuario", "cuerpo").distinct()
     parsed = distinct.select("request_id", "usuario", F.try_parse_json("cuerpo").alias("_v"))
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     typed = {name: _number(F.col("_v"), name) for name in NUMBER_FIELDS}

@@ -17,6 +17,7 @@ from ..functions.ranking import dense_ids
 from ..operators import backfill as bf
 from ..operators import features as feat
 from ..operators import quality as qa
+from ..session import reusable
 from ..sources import sinks
 from ..sources.schemas import FEATURES_PARROQUIA_DAILY
 from .raw import RawTables, resolve_date
@@ -41,6 +42,7 @@ def _upsert(raw: RawTables, batch: DataFrame, target: str | None, t: dt.datetime
     if target is not None:
         return sinks.upsert_features(raw.spark, target, batch, t)
     stored = raw.stored_features
+    batch = reusable(batch)
     sinks.reject_duplicate_keys(batch)
     dates = [r[0] for r in batch.select("fecha").distinct().collect()]
     merged = sinks.merge_features(stored.filter(F.col("fecha").isin(dates)), batch, t, sinks.next_id(stored))
@@ -85,7 +87,7 @@ def features_gap_fill(
     """Insert the parish-days of [start, end] missing from the stored table; returns the inserted rows.
 
     Gaps are found with an anti join of the parish × date grid against the
-    stored keys; their values come from the backfill of the range.  Stored
+    stored keys; the backfill then computes only those parish-days.  Stored
     rows are never changed: new rows are appended.
     """
     raw = RawTables(spark, tables_dir)
@@ -94,8 +96,7 @@ def features_gap_fill(
     stored = _stored(raw, target)
     keys = stored.filter(F.col("fecha").between(F.lit(first), F.lit(last))).select("parroquia_id", "fecha")
     gaps = bf.date_grid(raw.parishes, first, last).join(keys, ["parroquia_id", "fecha"], "left_anti")
-    values = bf.features_backfill(raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, first, last)
-    missing = values.join(gaps, ["parroquia_id", "fecha"], "left_semi")
+    missing = bf.features_backfill(raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, first, last, keys=gaps)
     rows = dense_ids(missing, ["fecha", "parroquia_id"], sinks.next_id(stored)).select(
         *[c for c in FEATURES_PARROQUIA_DAILY.fieldNames() if c not in ("created_at", "updated_at")],
         run_at.alias("created_at"),

@@ -124,7 +124,7 @@ def retrain_and_register(
     params = md.TreeParams(min_split=2)
     trained_at = t or _now()
     version = rg.version_name(trained_at)
-    view = labeled_training_view(spark, tables_dir)
+    view = lb.resolve_target(labeled_training_view(spark, tables_dir))
     split = sp.random_split(view, KEY, test_share, seed).persist()
     try:
         tree = _fit_and_save(spark, split.filter(F.col("conjunto") == sp.TRAIN), model_store, version, version, params)
@@ -186,6 +186,11 @@ def tree_nodes(spark: SparkSession, model_store: str, ruta_modelo: str) -> DataF
     return spark.read.schema(md.NODE_SCHEMA).parquet(f"{rg.model_path(model_store, ruta_modelo)}/nodes")
 
 
+def feature_importances(spark: SparkSession, model_store: str, ruta_modelo: str) -> DataFrame:
+    """Normalised weighted impurity decrease per feature of a saved version, descending."""
+    return md.feature_importances(tree_nodes(spark, model_store, ruta_modelo))
+
+
 def _model_for(spark, tables_dir, model_store, ruta_modelo, registry) -> md.TreeModel:
     if ruta_modelo is None:
         return active_model(spark, tables_dir, model_store, registry)[1]

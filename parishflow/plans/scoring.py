@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.ranking import dense_ids
 from ..operators import features as feat
 from ..operators import scoring as sc
+from ..session import reusable
 from ..sources import sinks
 from ..sources.schemas import AI_AUDIT_LOG
 from ..sources.tables import table_path
@@ -69,9 +70,14 @@ def recommend_batch(
     run_at = t or _now()
     row, model = active_model(spark, tables_dir, model_store, registry)
     log.info("scoring with model version %s", row["version_name"])
-    checked = validate_recommendation_requests(spark, tables_dir, quarantine)
+    checked = sc.validate_requests(RawTables(spark, tables_dir).table("peticion_recomendacion"))
+    if quarantine is None and audit is None:
+        return sc.recommend(checked.filter(F.col("valid")), model, row["version_name"], run_at)
+    checked = reusable(checked)
+    if quarantine is not None:
+        write_rejects(checked, quarantine)
     valid = checked.filter(F.col("valid"))
-    scored = sc.recommend(valid, model, row["version_name"], run_at)
+    scored = reusable(sc.recommend(valid, model, row["version_name"], run_at))
     if audit is not None:
         append_audit(spark, audit, sc.audit_rows(scored, valid, run_at, 1), run_at)
     return scored
@@ -88,7 +94,7 @@ def prediction_audit_log(
     """Audit rows of a scored batch; appended to ``audit`` (once) when given, else numbered from 1."""
     run_at = t or _now()
     row, model = active_model(spark, tables_dir, model_store, registry)
-    valid = validate_recommendation_requests(spark, tables_dir).filter(F.col("valid"))
+    valid = reusable(validate_recommendation_requests(spark, tables_dir).filter(F.col("valid")))
     scored = sc.recommend(valid, model, row["version_name"], run_at)
     rows = sc.audit_rows(scored, valid, run_at, 1)
     if audit is None:

@@ -55,7 +55,7 @@ def write_by_date(df: DataFrame, output: str, start: dt.date, end: dt.date) -> D
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*columns).write.mode("overwrite").partitionBy("fecha").parquet(output)
+        df.select(*columns).repartition(F.col("fecha")).write.mode("overwrite").partitionBy("fecha").parquet(output)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     written = spark.read.parquet(output)

@@ -58,3 +58,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (``checkpoint``) so retries do not recompute its plan."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` computed once for several uses: checkpointed to the shared folder when the
+    session has one (lineage cut, survives lost executors), else persisted."""
+    try:
+        return cut_lineage(df)
+    except RuntimeError:
+        return df.persist()

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.ranking import dense_ids
-from ..session import scratch_path
+from ..session import reusable, scratch_path
 from .schemas import FEATURE_VALUE_COLUMNS, FEATURES_PARROQUIA_DAILY
 from .tables import path_exists
 
@@ -52,10 +52,15 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 def import_feature_table(source: DataFrame, target: str) -> DataFrame:
     """Copy a stored feature table into ``target``, partitioned by fecha (replacing ``target``)."""
     columns = FEATURES_PARROQUIA_DAILY.fieldNames()
-    source.select(*columns).write.mode("overwrite").partitionBy("fecha").parquet(target)
+    by_date(source.select(*columns)).write.mode("overwrite").partitionBy("fecha").parquet(target)
     return source.sparkSession.read.schema(FEATURES_PARROQUIA_DAILY).parquet(target)
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Rows clustered by fecha so that each date partition is written as one file, not one per task."""
+    return rows.repartition(F.col("fecha"))
+
+
 def reject_duplicate_keys(batch: DataFrame, key: list[str] = KEY) -> None:
     """Fail when a key occurs twice in the batch."""
     dup = batch.groupBy(*key).count().filter(F.col("count") > 1).limit(1).collect()
@@ -115,7 +120,7 @@ def overwrite_dates(spark: SparkSession, rows: DataFrame, target: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").partitionBy("fecha").parquet(target)
+        by_date(staged).write.mode("overwrite").partitionBy("fecha").parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -127,6 +132,7 @@ def upsert_features(spark: SparkSession, target: str, batch: DataFrame, t: dt.da
     rewrites only the batch's dates.  Returns the whole table after the run.
     """
     table = ensure_table(spark, target, FEATURES_PARROQUIA_DAILY, ["fecha"])
+    batch = reusable(batch)
     reject_duplicate_keys(batch)
     dates = [r[0] for r in batch.select("fecha").distinct().collect()]
     if dates:
@@ -138,4 +144,4 @@ def upsert_features(spark: SparkSession, target: str, batch: DataFrame, t: dt.da
 
 def append_new_rows(spark: SparkSession, target: str, rows: DataFrame) -> None:
     """Append rows to the date-partitioned feature table; existing files are untouched."""
-    rows.select(*FEATURES_PARROQUIA_DAILY.fieldNames()).write.mode("append").partitionBy("fecha").parquet(target)
+    by_date(rows.select(*FEATURES_PARROQUIA_DAILY.fieldNames())).write.mode("append").partitionBy("fecha").parquet(target)
