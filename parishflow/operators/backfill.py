@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from ..functions.status import FULFILLED, PENDING, status_class
 from .features import DateLike, date_lit, feature_columns
-from .lookup import DEFAULT_BROADCAST_ROWS, attach_parish
+from .lookup import DEFAULT_BROADCAST_ROWS, reduce_by_parish
 from .requests import line_totals
 
 
@@ -33,14 +33,11 @@ def parish_day_activity(
     qty_from: DateLike | Column,
     until: DateLike,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    reduce: bool = True,
 ) -> DataFrame:
     """Per (parroquia_id, fecha ≤ until) with activity: qty, fulfilled and pending counts.
 
     Quantities are only joined for fulfilled requests dated on or after
-    ``qty_from``; older fulfilled requests still count for recency.  With
-    ``reduce=False`` the rows stay one per (spokesperson, day), for a caller
-    that merges them per parish and day itself.
+    ``qty_from``; older fulfilled requests still count for recency.
     """
     last = date_lit(until)
     req = (
@@ -58,18 +55,12 @@ def parish_day_activity(
         F.when(F.col("clase") == FULFILLED, F.lit(1)).alias("ful"),
         F.when(F.col("clase") == PENDING, F.lit(1)).alias("pend"),
     )
-    per_spokesperson = (
-        consumed.unionByName(counts, allowMissingColumns=True)
-        .groupBy("vocero_comunal", "fecha")
-        .agg(F.sum("qty").alias("qty"), F.sum("ful").alias("ful"), F.sum("pend").alias("pend"))
-    )
-    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows).select(
-        "parroquia_id", "fecha", "qty", "ful", "pend"
-    )
-    if not reduce:
-        return attached
-    return attached.groupBy("parroquia_id", "fecha").agg(
-        F.sum("qty").alias("qty"), F.sum("ful").alias("ful"), F.sum("pend").alias("pend")
+    return reduce_by_parish(
+        consumed.unionByName(counts, allowMissingColumns=True),
+        lookup,
+        ["fecha"],
+        {"qty": ("sum", "qty"), "ful": ("sum", "ful"), "pend": ("sum", "pend")},
+        max_broadcast_rows,
     )
 
 
@@ -96,11 +87,12 @@ def features_backfill(
 
     ``keys`` (parroquia_id, fecha within the range) restricts the output to
     those parish-days, e.g. the gaps of a stored table; history still counts.
-    The activity rows and the requested parish-days are shuffled once, by
-    parish: the per-day merge and the windows both reuse that partitioning.
+    Activity (already one row per parish and day) and the requested
+    parish-days are shuffled once more, by parish: the merge of the two and
+    the windows both reuse that partitioning.
     """
     qty_from = F.add_months(date_lit(start), -12)
-    activity = parish_day_activity(requests, lines, lookup, qty_from, end, max_broadcast_rows, reduce=False)
+    activity = parish_day_activity(requests, lines, lookup, qty_from, end, max_broadcast_rows)
     wanted = date_grid(parishes, start, end) if keys is None else keys.select("parroquia_id", "fecha")
     grid = wanted.withColumn("_grid", F.lit(1))
     days = (

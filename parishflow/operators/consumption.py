@@ -1,9 +1,10 @@
 """Consumption series: fulfilled cylinders per parish and day, month or municipality.
 
-Every series starts from fulfilled requests joined to their line totals, is
-reduced per (spokesperson, period) — map-side, so a spokesperson filing a large
-share of all requests collapses to one row per period and task — and only then
-attached to parishes through the spokesperson lookup.
+Every series starts from fulfilled requests joined to their line totals and
+is reduced per parish and period through the spokesperson lookup
+(``lookup.reduce_by_parish``): map-side when the lookup is broadcast, else
+after a per-spokesperson partial aggregate, so a spokesperson filing a large
+share of all requests never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.status import FULFILLED_STATUSES
-from .lookup import DEFAULT_BROADCAST_ROWS, attach_parish
+from .lookup import DEFAULT_BROADCAST_ROWS, attach_parish, reduce_by_parish
 from .requests import line_totals
 
 
@@ -28,14 +29,15 @@ def daily_consumption(
     requests: DataFrame, lines: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Per (parroquia_id, fecha) with a fulfilled request: solicitudes and cantidad (0 without lines)."""
-    rows = _fulfilled_with_quantity(requests, lines)
-    per_spokesperson = rows.groupBy("vocero_comunal", "fecha").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("qty").alias("qty")
+    rows = _fulfilled_with_quantity(requests, lines).withColumn("_one", F.lit(1))
+    reduced = reduce_by_parish(
+        rows, lookup, ["fecha"], {"n": ("sum", "_one"), "qty": ("sum", "qty")}, max_broadcast_rows
     )
-    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows)
-    return attached.groupBy("parroquia_id", "fecha").agg(
-        F.sum("n").cast("bigint").alias("solicitudes"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("cantidad"),
+    return reduced.select(
+        "parroquia_id",
+        "fecha",
+        F.col("n").cast("bigint").alias("solicitudes"),
+        F.coalesce(F.col("qty"), F.lit(0)).cast("bigint").alias("cantidad"),
     )
 
 

@@ -19,9 +19,9 @@ the 12-month window (the date range is pushed into the scan) joined to their
 line totals, and every fulfilled or pending request for recency and backlog,
 which needs no quantities and so no join.  Reading the request columns twice
 is cheaper than shuffling the whole request history through the line join.
-Both branches are reduced per spokesperson (map-side partial aggregation
-absorbs a hot spokesperson), attached to parishes through the spokesperson
-lookup, and reduced per parish.  The stock figure is a scalar subquery,
+Both branches are reduced per parish through the spokesperson lookup —
+attached map-side when the lookup is broadcast, else first reduced per
+spokesperson so that a hot spokesperson collapses before the shuffle join.  The stock figure is a scalar subquery,
 evaluated once.
 """
 
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import as_dec10_2, div_round2, projection_72h, risk_indicator
 from ..functions.status import FULFILLED, PENDING, status_class
 from ..sources.schemas import DEC10_2
-from .lookup import DEFAULT_BROADCAST_ROWS, attach_parish
+from .lookup import DEFAULT_BROADCAST_ROWS, reduce_by_parish
 from .requests import line_totals
 
 DateLike = dt.date | str
@@ -113,24 +113,18 @@ def per_parish_activity(
         F.when(F.col("clase") == FULFILLED, F.col("fecha")).alias("last_fulfilled"),
         F.when(F.col("clase") == PENDING, F.lit(1)).alias("pending"),
     )
-    per_spokesperson = (
-        consumed.unionByName(status, allowMissingColumns=True)
-        .groupBy("vocero_comunal")
-        .agg(
-            F.sum("c7").alias("c7"),
-            F.sum("c30").alias("c30"),
-            F.sum("c12").alias("c12"),
-            F.max("last_fulfilled").alias("last_fulfilled"),
-            F.sum("pending").alias("pending"),
-        )
-    )
-    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows)
-    return attached.groupBy("parroquia_id").agg(
-        F.sum("c7").alias("c7"),
-        F.sum("c30").alias("c30"),
-        F.sum("c12").alias("c12"),
-        F.max("last_fulfilled").alias("last_fulfilled"),
-        F.sum("pending").alias("pending"),
+    return reduce_by_parish(
+        consumed.unionByName(status, allowMissingColumns=True),
+        lookup,
+        [],
+        {
+            "c7": ("sum", "c7"),
+            "c30": ("sum", "c30"),
+            "c12": ("sum", "c12"),
+            "last_fulfilled": ("max", "last_fulfilled"),
+            "pending": ("sum", "pending"),
+        },
+        max_broadcast_rows,
     )
 
 

@@ -131,6 +131,10 @@ def salted_join(
     return salted_fact.join(salted_dim, cond, how).drop("_salt", "_dim_salt")
 
 
+def _lookup_keys(lookup: DataFrame) -> DataFrame:
+    return lookup.select(F.col("cedula").alias("_cedula"), "parroquia_id", "municipio_id")
+
+
 def attach_parish(
     requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
@@ -139,9 +143,7 @@ def attach_parish(
     Adds ``parroquia_id`` and ``municipio_id``; rows that reach no parish drop
     out.  A lookup too large to broadcast is joined with hot spokespersons split.
     """
-    small = lookup.select(
-        F.col("cedula").alias("_cedula"), "parroquia_id", "municipio_id"
-    )
+    small = _lookup_keys(lookup)
     if fits_in(small, max_broadcast_rows):
         return requests.join(F.broadcast(small), requests["vocero_comunal"] == small["_cedula"], "inner").drop("_cedula")
     return salted_join(requests, small, "vocero_comunal", "_cedula").drop("_cedula")
@@ -173,3 +175,41 @@ def orphan_requests(requests: DataFrame, chain: DataFrame, max_broadcast_rows: i
         joined = salted_join(fact, reasons, "vocero_comunal", "_cedula", "left", ["id"])
     motivo = F.when(F.col("_cedula").isNull(), F.lit("no_spokesperson")).otherwise(F.col("_motivo"))
     return joined.select("id", "vocero_comunal", motivo.alias("motivo")).filter(F.col("motivo").isNotNull())
+
+
+# How a pre-aggregated figure is combined again after the lookup join.
+_MERGE = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
+
+
+def reduce_by_parish(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    aggs: dict[str, tuple[str, str]],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Aggregate spokesperson-keyed rows per (parroquia_id, *keys).
+
+    ``aggs`` maps an output column to (function, input column), function one of
+    sum, count, max, min.  With a lookup small enough to broadcast, rows are
+    attached map-side and aggregated once per parish.  Otherwise they are first
+    reduced per (spokesperson, *keys) — partial aggregation absorbs a hot
+    spokesperson — so the shuffle join sees one row per spokesperson and key.
+    """
+    def agg_exprs(merge: bool) -> list:
+        out = []
+        for name, (fn, col) in aggs.items():
+            fn = _MERGE[fn] if merge else fn
+            source = name if merge else col
+            if fn == "count":
+                out.append(F.count(F.col(source)).alias(name))
+            else:
+                out.append(getattr(F, fn)(F.col(source)).alias(name))
+        return out
+
+    if fits_in(_lookup_keys(lookup), max_broadcast_rows):
+        attached = attach_parish(rows, lookup, max_broadcast_rows)
+        return attached.groupBy("parroquia_id", *keys).agg(*agg_exprs(False))
+    per_spokesperson = rows.groupBy("vocero_comunal", *keys).agg(*agg_exprs(False))
+    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows)
+    return attached.groupBy("parroquia_id", *keys).agg(*agg_exprs(True))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.status import PENDING, PENDING_STATUSES, status_class
-from .lookup import DEFAULT_BROADCAST_ROWS, attach_parish
+from .lookup import DEFAULT_BROADCAST_ROWS, reduce_by_parish
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -88,18 +88,22 @@ def pending_requests_by_parish(
 ) -> DataFrame:
     """Pending requests per (parish, status): count, oldest and newest date.
 
-    Requests are first reduced per (spokesperson, status) — a hot spokesperson
-    collapses to a handful of rows map-side — and only then attached to parishes.
+    With a broadcast lookup requests are attached map-side; otherwise they are
+    first reduced per (spokesperson, status), so a hot spokesperson collapses
+    to a handful of rows before the shuffle join.
     """
-    pending = requests.filter(F.col("estado").isin(PENDING_STATUSES)).select("vocero_comunal", "estado", "fecha")
-    per_spokesperson = pending.groupBy("vocero_comunal", "estado").agg(
-        F.count(F.lit(1)).alias("n"), F.min("fecha").alias("lo"), F.max("fecha").alias("hi")
+    pending = requests.filter(F.col("estado").isin(PENDING_STATUSES)).select(
+        "vocero_comunal", "estado", "fecha", F.lit(1).alias("_one")
     )
-    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows)
-    return attached.groupBy("parroquia_id", "estado").agg(
-        F.sum("n").cast("bigint").alias("solicitudes"),
-        F.min("lo").alias("mas_antigua"),
-        F.max("hi").alias("mas_reciente"),
+    reduced = reduce_by_parish(
+        pending,
+        lookup,
+        ["estado"],
+        {"n": ("sum", "_one"), "mas_antigua": ("min", "fecha"), "mas_reciente": ("max", "fecha")},
+        max_broadcast_rows,
+    )
+    return reduced.select(
+        "parroquia_id", "estado", F.col("n").cast("bigint").alias("solicitudes"), "mas_antigua", "mas_reciente"
     )
 
 

@@ -24,7 +24,7 @@ def one_year_ending(raw: RawTables, end: DateLike, start: DateLike = None) -> tu
     """[start, end]; by default the year that ends on the newest stock snapshot day."""
     last = resolve_date(raw, end)
     if start is None:
-        first = _add_years(last, -1) + dt.timedelta(days=1)
+        first = add_years(last, -1) + dt.timedelta(days=1)
     else:
         first = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
     if first > last:
@@ -32,7 +32,8 @@ def one_year_ending(raw: RawTables, end: DateLike, start: DateLike = None) -> tu
     return first, last
 
 
-def _add_years(day: dt.date, years: int) -> dt.date:
+def add_years(day: dt.date, years: int) -> dt.date:
+    """The same calendar day ``years`` later (28 February for a missing 29th)."""
     try:
         return day.replace(year=day.year + years)
     except ValueError:

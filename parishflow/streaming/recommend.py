@@ -37,8 +37,25 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_id", T.LongType())])
+
+
+def _ledger(audit: str, batch_id: int) -> str:
+    """One-row file with the largest audit id once batch ``batch_id`` is written (hidden from table reads)."""
+    return f"{audit.rstrip('/')}/_ledger/{batch_id}"
+
+
 def _first_audit_id(spark: SparkSession, audit: str, batch_id: int) -> int:
-    """One above the largest audit id written by earlier batches (a replay ignores its own rows)."""
+    """One above the largest audit id written by earlier batches (a replay ignores its own rows).
+
+    Micro-batch ids are consecutive, so the previous batch's ledger row answers
+    in constant time; only when it is missing are earlier batches scanned.
+    """
+    previous = read_or_none(spark, _ledger(audit, batch_id - 1), LEDGER_SCHEMA) if batch_id > 0 else None
+    if previous is not None:
+        row = previous.first()
+        if row is not None:
+            return int(row["max_id"]) + 1
     schema = T.StructType(AI_AUDIT_LOG.fields + [T.StructField("batch_id", T.LongType())])
     table = read_or_none(spark, audit, schema)
     if table is None:
@@ -63,8 +80,13 @@ def score_micro_batch(
         scored.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
         written = spark.read.schema(OUTPUT_SCHEMA).parquet(_batch_dir(output, batch_id))
         rows = sc.audit_rows(written, valid, scored_at, 1).drop("id")
-        numbered = dense_ids(rows, ["accion"], _first_audit_id(spark, audit, batch_id))
+        first_id = _first_audit_id(spark, audit, batch_id)
+        numbered = dense_ids(rows, ["accion"], first_id)
         numbered.select(*AI_AUDIT_LOG.fieldNames()).write.mode("overwrite").parquet(_batch_dir(audit, batch_id))
+        written_ids = spark.read.schema(AI_AUDIT_LOG).parquet(_batch_dir(audit, batch_id)).count()
+        spark.createDataFrame([(batch_id, first_id - 1 + written_ids)], LEDGER_SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(_ledger(audit, batch_id))
     finally:
         checked.unpersist()
 
