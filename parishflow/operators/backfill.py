@@ -72,6 +72,31 @@ def date_grid(parishes: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     )
 
 
+def stock_as_of(stock: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each (parroquia_id, fecha) of ``wanted``: litraje_total of the parish's latest snapshot on or before fecha.
+
+    An as-of join done as one window per parish over the snapshots and the
+    wanted days together: snapshots sort before the days they are dated on
+    (ties by updated_at, NULL lowest, then id), and each day takes the last
+    snapshot seen so far.  Parishes without an earlier snapshot get NULL.
+    """
+    snaps = stock.filter(F.col("parroquia").isNotNull() & F.col("fecha").isNotNull()).select(
+        F.col("parroquia").alias("parroquia_id"),
+        "fecha",
+        F.lit(0).alias("_kind"),
+        F.struct("updated_at", "id", "litraje_total").alias("_snap"),
+    )
+    days = wanted.select("parroquia_id", "fecha", F.lit(1).alias("_kind"), F.lit(None).alias("_snap"))
+    order = Window.partitionBy("parroquia_id").orderBy(
+        "fecha", "_kind", F.col("_snap.updated_at").asc_nulls_first(), F.col("_snap.id")
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = snaps.unionByName(days.withColumn("_snap", F.col("_snap").cast(snaps.schema["_snap"].dataType)))
+    latest = F.last("_snap", ignorenulls=True).over(order)
+    return both.select("parroquia_id", "fecha", "_kind", latest.alias("_latest")).filter(F.col("_kind") == 1).select(
+        "parroquia_id", "fecha", F.col("_latest.litraje_total").alias("stock_actual")
+    )
+
+
 def features_backfill(
     parishes: DataFrame,
     lookup: DataFrame,
@@ -82,9 +107,13 @@ def features_backfill(
     end: DateLike,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keys: DataFrame | None = None,
+    parish_stock: bool = False,
 ) -> DataFrame:
     """Point-in-time daily features for every parish row and every date in [start, end].
 
+    ``parish_stock`` takes each parish's latest stock snapshot on or before
+    each day (:func:`stock_as_of`) instead of the all-time maximum.
+
     ``keys`` (parroquia_id, fecha within the range) restricts the output to
     those parish-days, e.g. the gaps of a stored table; history still counts.
     Activity (already one row per parish and day) and the requested
@@ -122,7 +151,11 @@ def features_backfill(
         F.max(F.when(F.col("ful") > 0, F.col("fecha"))).over(history).alias("last_fulfilled"),
         F.sum("pend").over(history).alias("pending"),
     ).filter(F.col("_grid").isNotNull())
-    stock_col = stock.agg(F.max("litraje_total")).scalar()
+    if parish_stock:
+        windowed = windowed.join(stock_as_of(stock, wanted), ["parroquia_id", "fecha"], "left")
+        stock_col = F.col("stock_actual")
+    else:
+        stock_col = stock.agg(F.max("litraje_total")).scalar()
     cols = feature_columns(
         F.col("fecha"), F.col("c7"), F.col("c30"), F.col("c12"), F.col("last_fulfilled"), F.col("pending"), stock_col
     )

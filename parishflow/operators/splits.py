@@ -58,17 +58,17 @@ def stratified_split(
         [(label, q) for label, q in quotas.items()], schema=f"`{label_col}` string, quota bigint"
     )
     chosen = choose_first(rows, key_cols, seed, quota_df, strata=[label_col], flag="_test")
-    return chosen.withColumn("conjunto", F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN))).drop("_test")
+    return chosen.select(*rows.columns, F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN)).alias("conjunto"))
 
 
 def random_split(rows: DataFrame, key_cols: Sequence[str], test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """``rows`` plus ``conjunto`` with exactly ceil(test_share * n) test rows, unstratified."""
     n = rows.count()
     chosen = choose_first(rows, key_cols, seed, math.ceil(test_share * n), flag="_test")
-    return chosen.withColumn("conjunto", F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN))).drop("_test")
+    return chosen.select(*rows.columns, F.when(F.col("_test"), F.lit(TEST)).otherwise(F.lit(TRAIN)).alias("conjunto"))
 
 
 def sample_exact(rows: DataFrame, key_cols: Sequence[str], k: int, seed: int) -> DataFrame:
     """Exactly min(k, n) rows, each subset equally likely over seeds; same seed, same rows."""
     chosen = choose_first(rows, key_cols, seed, int(k), flag="_take")
-    return chosen.filter(F.col("_take")).drop("_take")
+    return chosen.filter(F.col("_take")).select(*rows.columns)

@@ -82,6 +82,18 @@ def features_backfill(
     return write_by_date(rows, output, first, last)
 
 
+def backfill_parish_stock(
+    spark: SparkSession, tables_dir: str, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    """Point-in-time features for every parish and date of [start, end] with each parish's own
+    latest stock snapshot as of that date (so low-stock days are visible in backfilled history)."""
+    raw = RawTables(spark, tables_dir)
+    first, last = one_year_ending(raw, end, start)
+    return bf.features_backfill(
+        raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, first, last, parish_stock=True
+    )
+
+
 def labeled_training_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily features with their four-way label."""
     raw = RawTables(spark, tables_dir)

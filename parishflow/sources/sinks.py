@@ -21,7 +21,6 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.ranking import dense_ids
 from ..session import reusable, scratch_path
 from .schemas import FEATURE_VALUE_COLUMNS, FEATURES_PARROQUIA_DAILY
-from .tables import path_exists
 
 KEY = ["fecha", "parroquia_id"]
 
@@ -33,19 +32,24 @@ def as_utc_timestamp(t: dt.datetime):
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or None when the path does not exist."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
     """The table at ``path``, created empty with ``schema`` when absent."""
-    if not path_exists(spark, path):
-        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    existing = read_or_none(spark, path, schema)
+    if existing is not None:
+        return existing
+    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

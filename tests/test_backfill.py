@@ -28,3 +28,18 @@ def test_backfill_writes_by_date_and_reruns(spark, sf0001, tmp_out):
     assert again.count() == 11 * n_parishes
     dates = {r[0] for r in stored.select("fecha").distinct().collect()}
     assert dates == {dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(15)}
+
+
+def test_backfill_parish_stock_is_the_latest_snapshot_each_day(spark, sf0001):
+    from parishflow.plans.features import latest_stock_per_parish
+
+    start, end = "2024-05-01", "2024-05-04"
+    rows = training_data.backfill_parish_stock(spark, sf0001, start, end)
+    plain = training_data.features_backfill(spark, sf0001, start, end)
+    columns = [c for c in plain.columns if c != "stock_actual"]
+    assert_same_rows(rows_of_spark(rows.select(*columns)), rows_of_spark(plain.select(*columns)))
+    for i in range(4):
+        day = dt.date(2024, 5, 1) + dt.timedelta(days=i)
+        expected = {r["parroquia"]: r["litraje_total"] for r in latest_stock_per_parish(spark, sf0001, day).collect()}
+        got = {r["parroquia_id"]: r["stock_actual"] for r in rows.filter(rows.fecha == day).collect()}
+        assert got == {p: expected.get(p) for p in got}
