@@ -19,6 +19,7 @@ from ..operators import metrics as mt
 from ..operators import model as md
 from ..operators import registry as rg
 from ..operators import splits as sp
+from ..session import reusable
 from ..sources.schemas import AI_MODEL_VERSIONS
 from .raw import RawTables
 from .training_data import KEY, labeled_training_view
@@ -81,7 +82,7 @@ def train_cart_model(
     params = params or md.TreeParams()
     trained_at = t or _now()
     version = rg.version_name(trained_at)
-    view = labeled_training_view(spark, tables_dir)
+    view = reusable(labeled_training_view(spark, tables_dir))
     split = sp.stratified_split(view, KEY, "etiqueta", test_share, seed).persist()
     try:
         tree = _fit_and_save(spark, split.filter(F.col("conjunto") == sp.TRAIN), model_store, version, version, params)
@@ -124,7 +125,7 @@ def retrain_and_register(
     params = md.TreeParams(min_split=2)
     trained_at = t or _now()
     version = rg.version_name(trained_at)
-    view = lb.resolve_target(labeled_training_view(spark, tables_dir))
+    view = reusable(lb.resolve_target(labeled_training_view(spark, tables_dir)))
     split = sp.random_split(view, KEY, test_share, seed).persist()
     try:
         tree = _fit_and_save(spark, split.filter(F.col("conjunto") == sp.TRAIN), model_store, version, version, params)
@@ -154,7 +155,7 @@ def train_and_save(
     """Train the balanced tree on the stratified training rows of the labelled view and save it
     under ``<model_store>/<ruta_modelo>`` as ``version``, without registering it."""
     params = params or md.TreeParams()
-    view = labeled_training_view(spark, tables_dir)
+    view = reusable(labeled_training_view(spark, tables_dir))
     split = sp.stratified_split(view, KEY, "etiqueta", test_share, seed)
     return _fit_and_save(spark, split.filter(F.col("conjunto") == sp.TRAIN), model_store, ruta_modelo, version, params)
 

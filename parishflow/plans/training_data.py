@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import backfill as bf
 from ..operators import labels as lb
 from ..operators import splits as sp
+from ..session import reusable
 from ..sources.schemas import FEATURE_ROW
 from .raw import RawTables, resolve_date
 
@@ -119,13 +120,13 @@ def stratified_holdout_split(
     spark: SparkSession, tables_dir: str, test_share: float = 0.25, seed: int = 42
 ) -> DataFrame:
     """Train/test assignment of the labelled view keeping each label's share."""
-    view = labeled_training_view(spark, tables_dir).select(*KEY, "etiqueta")
+    view = reusable(labeled_training_view(spark, tables_dir).select(*KEY, "etiqueta"))
     return sp.stratified_split(view, KEY, "etiqueta", test_share, seed)
 
 
 def random_holdout_split(spark: SparkSession, tables_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Train/test assignment of the labelled view, unstratified."""
-    view = labeled_training_view(spark, tables_dir).select(*KEY, "etiqueta")
+    view = reusable(labeled_training_view(spark, tables_dir).select(*KEY, "etiqueta"))
     return sp.random_split(view, KEY, test_share, seed)
 
 
