@@ -43,8 +43,7 @@ def _upsert(raw: RawTables, batch: DataFrame, target: str | None, t: dt.datetime
         return sinks.upsert_features(raw.spark, target, batch, t)
     stored = raw.stored_features
     batch = reusable(batch)
-    sinks.reject_duplicate_keys(batch)
-    dates = [r[0] for r in batch.select("fecha").distinct().collect()]
+    dates = sinks.batch_dates(batch)
     merged = sinks.merge_features(stored.filter(F.col("fecha").isin(dates)), batch, t, sinks.next_id(stored))
     return stored.filter(~F.col("fecha").isin(dates)).unionByName(merged)
 

@@ -72,6 +72,21 @@ def reject_duplicate_keys(batch: DataFrame, key: list[str] = KEY) -> None:
         raise ValueError(f"batch holds key {[dup[0][k] for k in key]} more than once")
 
 
+def batch_dates(batch: DataFrame) -> list:
+    """The dates a feature batch covers, failing when a (fecha, parroquia_id) key occurs twice.
+
+    One pass: per date, the row count must equal the number of distinct
+    parishes (a parish counted twice, or a NULL parish, breaks it).
+    """
+    per_date = batch.groupBy("fecha").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("parroquia_id").alias("_keys")
+    ).collect()
+    bad = sorted(r["fecha"] for r in per_date if r["_rows"] != r["_keys"])
+    if bad:
+        raise ValueError(f"batch holds a (fecha, parroquia_id) key more than once, or a NULL parish, on {bad[0]}")
+    return [r["fecha"] for r in per_date]
+
+
 def merge_features(existing: DataFrame, batch: DataFrame, t: dt.datetime, first_new_id: int) -> DataFrame:
     """Rows of the batch's dates after the upsert.
 
@@ -137,8 +152,7 @@ def upsert_features(spark: SparkSession, target: str, batch: DataFrame, t: dt.da
     """
     table = ensure_table(spark, target, FEATURES_PARROQUIA_DAILY, ["fecha"])
     batch = reusable(batch)
-    reject_duplicate_keys(batch)
-    dates = [r[0] for r in batch.select("fecha").distinct().collect()]
+    dates = batch_dates(batch)
     if dates:
         existing = table.filter(F.col("fecha").isin(dates))
         merged = merge_features(existing, batch, t, next_id(table))
