@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import projection_72h
+from .lookup import broadcast_if_small
 
 # Rule names, in the order they are reported (alphabetical).
 RULES = ["consumo_orden", "fechas", "incompleto", "proyeccion", "riesgo", "riesgo_nulo"]
@@ -49,7 +50,7 @@ def unique_names(communities: DataFrame) -> DataFrame:
     A name's smallest id is a grouped minimum (partially aggregated), so a very
     common name never gathers its rows in one window.
     """
-    keeper = communities.groupBy("nombre").agg(F.min("id").alias("_keeper"))
+    keeper = broadcast_if_small(communities.groupBy("nombre").agg(F.min("id").alias("_keeper")))
     joined = communities.join(keeper, "nombre", "left")
     unique = F.when(F.col("id") == F.col("_keeper"), F.col("nombre")).otherwise(
         F.concat(F.col("nombre"), F.lit("-"), F.col("id").cast("string"))

@@ -64,8 +64,8 @@ def request_status_summary(requests: DataFrame, lines: DataFrame) -> DataFrame:
     ``requests`` must carry the normalised ``estado``.  Quantities are summed per
     request first, then per status, so the line join never multiplies requests.
     """
-    qty = request_quantities(requests, lines)
-    per_request = requests.select("id", "estado").join(qty, "id", "left")
+    totals = line_totals(lines).select("solicitud_id", "cantidad")
+    per_request = requests.select("id", "estado").join(totals, F.col("id") == F.col("solicitud_id"), "left")
     return (
         per_request.groupBy("estado")
         .agg(F.count(F.lit(1)).alias("solicitudes"), F.sum("cantidad").alias("cantidad"))
