@@ -209,10 +209,18 @@ class TreeModel:
 
 
 def tree_from_pipeline(
-    spark: SparkSession, pipeline_path: str, version: str, params: TreeParams, features: list[str] = FEATURE_COLUMNS
+    spark: SparkSession,
+    pipeline_path: str,
+    version: str,
+    params: TreeParams,
+    features: list[str] = FEATURE_COLUMNS,
+    fitted: PipelineModel | None = None,
 ) -> TreeModel:
-    """Read a saved pipeline's tree stage (its node data) into a :class:`TreeModel`."""
-    model = PipelineModel.load(pipeline_path)
+    """Read a saved pipeline's tree stage (its node data) into a :class:`TreeModel`.
+
+    ``fitted`` is the same pipeline still in memory, which spares loading it back.
+    """
+    model = fitted or PipelineModel.load(pipeline_path)
     labels = list(model.stages[1].labels)
     tree_stage = model.stages[2]
     data_path = f"{pipeline_path}/stages/2_{tree_stage.uid}/data"

@@ -49,7 +49,7 @@ def _fit_and_save(
     path = rg.model_path(store, folder)
     pipeline = md.fit_tree(_weighted(train), "etiqueta", "weight", params)
     pipeline.write().save(f"{path}/pipeline")
-    tree = md.tree_from_pipeline(spark, f"{path}/pipeline", version, params)
+    tree = md.tree_from_pipeline(spark, f"{path}/pipeline", version, params, fitted=pipeline)
     md.save_tree(spark, tree, path)
     return tree
 
