@@ -66,6 +66,17 @@ def parser() -> argparse.ArgumentParser:
     j.add_argument("--quarantine", required=True)
     j.add_argument("--output", required=True)
 
+    j = jobs.add_parser("stream", help="run the scoring service as a stream until stopped")
+    j.add_argument("--source", required=True, help="folder where request files arrive")
+    j.add_argument("--model-store", required=True)
+    j.add_argument("--registry", required=True)
+    j.add_argument("--output", required=True)
+    j.add_argument("--quarantine", required=True)
+    j.add_argument("--audit", required=True)
+    j.add_argument("--checkpoint", required=True)
+    j.add_argument("--every", default="30 seconds", help="trigger interval")
+    j.add_argument("--files-per-trigger", type=int, default=None)
+
     j = jobs.add_parser("drift", help="KS drift check between two periods")
     for name in ["--baseline-start", "--baseline-end", "--current-start", "--current-end"]:
         j.add_argument(name, type=_date, default=None)
@@ -94,6 +105,16 @@ def main(argv: list[str] | None = None) -> int:
         result = models.train_cart_model(spark, t, args.model_store, registry=args.registry)
     elif args.job == "retrain":
         result = models.retrain_and_register(spark, t, args.model_store, args.registry)
+    elif args.job == "stream":
+        from .streaming.recommend import start_recommend_stream
+
+        row, model = models.active_model(spark, t, args.model_store, args.registry)
+        query = start_recommend_stream(
+            spark, args.source, model, row["version_name"], args.output, args.quarantine, args.audit,
+            args.checkpoint, files_per_trigger=args.files_per_trigger, available_now=False, processing_time=args.every,
+        )
+        query.awaitTermination()
+        return 0
     elif args.job == "recommend":
         result = scoring.recommend_batch(
             spark, t, args.model_store, registry=args.registry, audit=args.audit, quarantine=args.quarantine

@@ -16,6 +16,8 @@ def test_parser_knows_every_job():
         "retrain": ["--model-store", "m", "--registry", "r"],
         "recommend": ["--model-store", "m", "--registry", "r", "--audit", "a", "--quarantine", "q", "--output", "o"],
         "drift": ["--baseline-start", "2023-01-01"],
+        "stream": ["--source", "s", "--model-store", "m", "--registry", "r", "--output", "o", "--quarantine", "q",
+                   "--audit", "a", "--checkpoint", "c"],
     }
     for job, extra in calls.items():
         assert parser().parse_args(["--tables", "x", job, *extra]).job == job
