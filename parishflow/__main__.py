@@ -108,10 +108,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "stream":
         from .streaming.recommend import start_recommend_stream
 
-        row, model = models.active_model(spark, t, args.model_store, args.registry)
         query = start_recommend_stream(
-            spark, args.source, model, row["version_name"], args.output, args.quarantine, args.audit,
-            args.checkpoint, files_per_trigger=args.files_per_trigger, available_now=False, processing_time=args.every,
+            spark, args.source, scoring.registry_model(spark, t, args.model_store, args.registry), None,
+            args.output, args.quarantine, args.audit, args.checkpoint,
+            files_per_trigger=args.files_per_trigger, available_now=False, processing_time=args.every,
         )
         query.awaitTermination()
         return 0

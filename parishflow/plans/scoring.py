@@ -15,8 +15,9 @@ from ..session import reusable
 from ..sources import sinks
 from ..sources.schemas import AI_AUDIT_LOG
 from ..sources.tables import table_path
-from ..streaming.recommend import start_recommend_stream, stream_results
-from .models import active_model
+from ..operators import registry as rg
+from ..streaming.recommend import ActiveModel, start_recommend_stream, stream_results
+from .models import active_model, load_model, read_registry
 from .raw import RawTables, resolve_date
 
 log = logging.getLogger(__name__)
@@ -125,6 +126,18 @@ def daily_recommendations(
     )
 
 
+def registry_model(spark: SparkSession, tables_dir: str, model_store: str, registry: str | None = None) -> ActiveModel:
+    """The registry's active version, looked up afresh for every micro-batch."""
+
+    def resolve():
+        row = rg.active_version(read_registry(spark, tables_dir, registry))
+        if row is None:
+            raise RuntimeError("the model registry is empty")
+        return row["version_name"], lambda: load_model(spark, model_store, row["ruta_modelo"])
+
+    return ActiveModel(resolve=resolve)
+
+
 def recommend_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -141,14 +154,14 @@ def recommend_stream(
 
     ``source`` defaults to the request table among the tables.  Progress is
     kept in ``checkpoint``, so calling this again after new files arrive (or
-    after a stop) scores only what was not scored yet.
+    after a stop) scores only what was not scored yet.  Each micro-batch uses
+    the registry's active version at that moment.
     """
-    row, model = active_model(spark, tables_dir, model_store, registry)
     query = start_recommend_stream(
         spark,
         source or table_path(tables_dir, "peticion_recomendacion"),
-        model,
-        row["version_name"],
+        registry_model(spark, tables_dir, model_store, registry),
+        None,
         output,
         quarantine,
         audit,

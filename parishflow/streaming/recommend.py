@@ -91,11 +91,33 @@ def score_micro_batch(
         checked.unpersist()
 
 
+class ActiveModel:
+    """The model to score a micro-batch with: fixed, or the registry's active version.
+
+    With ``resolve`` (a function returning (version_name, model loader)), the
+    active version is looked up once per micro-batch, so a newly published
+    version is used from the next batch on; a version already loaded is reused.
+    """
+
+    def __init__(self, model: TreeModel | None = None, version_name: str | None = None, resolve=None):
+        self._fixed = (version_name, model) if model is not None else None
+        self._resolve = resolve
+        self._cache: dict[str, TreeModel] = {}
+
+    def current(self) -> tuple[str, TreeModel]:
+        if self._fixed is not None:
+            return self._fixed
+        version_name, load = self._resolve()
+        if version_name not in self._cache:
+            self._cache = {version_name: load()}
+        return version_name, self._cache[version_name]
+
+
 def start_recommend_stream(
     spark: SparkSession,
     source: str,
-    model: TreeModel,
-    version_name: str,
+    model: TreeModel | ActiveModel,
+    version_name: str | None,
     output: str,
     quarantine: str,
     audit: str,
@@ -106,17 +128,22 @@ def start_recommend_stream(
 ) -> StreamingQuery:
     """Start the scoring stream over the request files under ``source``.
 
-    ``available_now`` processes everything present and stops (a catch-up run);
-    otherwise the query keeps running, triggered every ``processing_time``.
+    ``model`` is a fixed model (with its ``version_name``) or an
+    :class:`ActiveModel` resolved per micro-batch.  ``available_now`` processes
+    everything present and stops (a catch-up run); otherwise the query keeps
+    running, triggered every ``processing_time``.
     """
+    active = model if isinstance(model, ActiveModel) else ActiveModel(model, version_name)
     reader = spark.readStream.schema(PETICION_RECOMENDACION)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     requests = reader.parquet(source)
     first_seen = requests.dropDuplicates(["request_id"])
-    writer = first_seen.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: score_micro_batch(df, batch_id, model, version_name, output, quarantine, audit)
-    )
+    def process(df: DataFrame, batch_id: int) -> None:
+        current_version, current_model = active.current()
+        score_micro_batch(df, batch_id, current_model, current_version, output, quarantine, audit)
+
+    writer = first_seen.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -53,3 +53,19 @@ def test_stream_equals_batch_after_restart(spark, sf0001, tmp_out):
     assert audit.count() == streamed.count() and audit.select("id").distinct().count() == audit.count()
     rejects = spark.read.parquet(paths["rejects"])
     assert rejects.count() == rejects.select("request_id").distinct().count()
+
+
+def test_active_model_follows_the_registry_and_reuses_loaded_versions():
+    loads = []
+    published = ["v1"]
+
+    def resolve():
+        version = published[-1]
+        return version, lambda: loads.append(version) or f"model-{version}"
+
+    active = stream.ActiveModel(resolve=resolve)
+    assert active.current() == ("v1", "model-v1")
+    assert active.current() == ("v1", "model-v1")
+    published.append("v2")
+    assert active.current() == ("v2", "model-v2")
+    assert loads == ["v1", "v2"]
