@@ -6,13 +6,12 @@ partitioning, file order or retries — and rows are produced by generators
 (``explode`` over ``sequence``) per parish, spokesperson or day, never by
 joining tables against each other.
 
-The shapes follow the seeding rules of the original tool: stock snapshots per
-parish, deliveries with probability avg_weekly/7 per parish and day, one or
-two communities per parish with one council and one active spokesperson each,
+The shapes follow the system's seeding rules: stock snapshots per parish,
+deliveries with probability avg_weekly/7 per parish and day, one or two
+communities per parish with one council and one active spokesperson each,
 0–3 requests per spokesperson (none once it holds six), a few distribution
-periods opening or closing on the as-of day plus five older ones.  Request
-lines, which the original never produced, are added so that consumption is
-not always zero.
+periods opening or closing on the as-of day plus five older ones, and one or
+two request lines per request so that consumption is not always zero.
 """
 
 from __future__ import annotations

@@ -24,6 +24,7 @@ def _date(s):
 
 @pytest.fixture(scope="module")
 def golden_tables(spark):
+    # Made-up parishes, councils, spokespersons and requests for the test.
     parishes = spark.createDataFrame([(i, f"P{i}", 1) for i in range(1, 5)], schemas.PARROQUIA)
     communities = spark.createDataFrame([(11, "C1", 1), (12, "C2", 2), (14, "C4", 4)], schemas.COMUNIDAD)
     councils = spark.createDataFrame(
