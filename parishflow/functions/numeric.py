@@ -20,7 +20,7 @@ def as_dec10_2(col: Column) -> Column:
 
 def div_round2(numerator: Column, denominator: int, multiplier: int = 1) -> Column:
     """round(numerator * multiplier / denominator, 2) in exact decimal arithmetic."""
-    num = numerator.cast("decimal(28,0)") * F.lit(multiplier).cast("decimal(4,0)")
+    num = numerator.cast("decimal(28,2)") * F.lit(multiplier).cast("decimal(4,0)")
     return F.round(num / F.lit(denominator).cast("decimal(4,0)"), 2).cast(DEC10_2)
 
 

@@ -22,8 +22,7 @@ from pyspark.sql.window import Window
 
 from ..functions.status import FULFILLED, PENDING, status_class
 from .features import DateLike, date_lit, feature_columns
-from .lookup import DEFAULT_BROADCAST_ROWS, reduce_by_parish
-from .requests import line_totals
+from .lookup import reduce_by_parish
 
 
 def parish_day_activity(
@@ -32,7 +31,6 @@ def parish_day_activity(
     lookup: DataFrame,
     qty_from: DateLike | Column,
     until: DateLike,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per (parroquia_id, fecha ≤ until) with activity: qty, fulfilled and pending counts.
 
@@ -45,8 +43,8 @@ def parish_day_activity(
         .filter((F.col("fecha") <= last) & F.col("clase").isin(FULFILLED, PENDING))
     )
     with_qty = req.filter((F.col("clase") == FULFILLED) & (F.col("fecha") >= date_lit(qty_from)))
-    totals = line_totals(lines).select("solicitud_id", F.col("cantidad").alias("qty"))
-    consumed = with_qty.join(totals, with_qty["id"] == totals["solicitud_id"], "left").select(
+    quantities = lines.select("solicitud_id", F.col("cantidad").alias("qty"))
+    consumed = with_qty.join(quantities, with_qty["id"] == quantities["solicitud_id"]).select(
         "vocero_comunal", "fecha", "qty"
     )
     counts = req.select(
@@ -60,7 +58,6 @@ def parish_day_activity(
         lookup,
         ["fecha"],
         {"qty": ("sum", "qty"), "ful": ("sum", "ful"), "pend": ("sum", "pend")},
-        max_broadcast_rows,
     )
 
 
@@ -72,29 +69,36 @@ def date_grid(parishes: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     )
 
 
-def stock_as_of(stock: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each (parroquia_id, fecha) of ``wanted``: litraje_total of the parish's latest snapshot on or before fecha.
+def latest_as_of(records: DataFrame, wanted: DataFrame, value: str) -> DataFrame:
+    """For each (parroquia_id, fecha) of ``wanted``: ``value`` of the parish's latest record on or before fecha.
 
-    An as-of join done as one window per parish over the snapshots and the
-    wanted days together: snapshots sort before the days they are dated on
-    (ties by updated_at, NULL lowest, then id), and each day takes the last
-    snapshot seen so far.  Parishes without an earlier snapshot get NULL.
+    ``records`` has parroquia_id, fecha and ``record``, a struct that orders the records of
+    one day (NULL lowest) and holds ``value``.  An as-of join done as one window per parish
+    over records and wanted days together, after reducing the records to the last one of
+    each day.  Parishes without an earlier record get NULL.
     """
-    snaps = stock.filter(F.col("parroquia").isNotNull() & F.col("fecha").isNotNull()).select(
-        F.col("parroquia").alias("parroquia_id"),
-        "fecha",
-        F.lit(0).alias("_kind"),
-        F.struct("updated_at", "id", "litraje_total").alias("_snap"),
-    )
-    days = wanted.select("parroquia_id", "fecha", F.lit(1).alias("_kind"), F.lit(None).alias("_snap"))
-    order = Window.partitionBy("parroquia_id").orderBy(
-        "fecha", "_kind", F.col("_snap.updated_at").asc_nulls_first(), F.col("_snap.id")
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = snaps.unionByName(days.withColumn("_snap", F.col("_snap").cast(snaps.schema["_snap"].dataType)))
-    latest = F.last("_snap", ignorenulls=True).over(order)
-    return both.select("parroquia_id", "fecha", "_kind", latest.alias("_latest")).filter(F.col("_kind") == 1).select(
-        "parroquia_id", "fecha", F.col("_latest.litraje_total").alias("stock_actual")
+    daily = records.filter(F.col("parroquia_id").isNotNull() & F.col("fecha").isNotNull()).groupBy("parroquia_id", "fecha").agg(
+        F.max("record").alias("record")
     )
+    kind = daily.schema["record"].dataType
+    days = wanted.select("parroquia_id", "fecha", F.lit(None).cast(kind).alias("record"), F.lit(True).alias("_wanted"))
+    both = daily.withColumn("_wanted", F.lit(False)).unionByName(days)
+    upto = Window.partitionBy("parroquia_id").orderBy("fecha", "_wanted").rowsBetween(Window.unboundedPreceding, 0)
+    latest = both.withColumn("record", F.last("record", ignorenulls=True).over(upto)).filter("_wanted")
+    return latest.select("parroquia_id", "fecha", F.col("record").getField(value).alias(value))
+
+
+def stock_as_of(stock: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stock of each wanted parish-day: litraje_total of the parish's latest snapshot by then
+    (of one day's snapshots the last updated, then the largest id)."""
+    records = stock.select(F.col("parroquia").alias("parroquia_id"), "fecha", F.struct("updated_at", "id", "litraje_total").alias("record"))
+    return latest_as_of(records, wanted, "litraje_total").withColumnRenamed("litraje_total", "stock_actual")
+
+
+def minimum_as_of(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stock minimum of each wanted parish-day: the latest one known in the stored features by then."""
+    known = stored.filter(F.col("stock_minimo").isNotNull())
+    return latest_as_of(known.select("parroquia_id", "fecha", F.struct("id", "stock_minimo").alias("record")), wanted, "stock_minimo")
 
 
 def features_backfill(
@@ -105,7 +109,6 @@ def features_backfill(
     stock: DataFrame,
     start: DateLike,
     end: DateLike,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keys: DataFrame | None = None,
     parish_stock: bool = False,
 ) -> DataFrame:
@@ -121,7 +124,7 @@ def features_backfill(
     the windows both reuse that partitioning.
     """
     qty_from = F.add_months(date_lit(start), -12)
-    activity = parish_day_activity(requests, lines, lookup, qty_from, end, max_broadcast_rows)
+    activity = parish_day_activity(requests, lines, lookup, qty_from, end)
     wanted = date_grid(parishes, start, end) if keys is None else keys.select("parroquia_id", "fecha")
     grid = wanted.withColumn("_grid", F.lit(1))
     days = (
@@ -152,7 +155,7 @@ def features_backfill(
         F.sum("pend").over(history).alias("pending"),
     ).filter(F.col("_grid").isNotNull())
     if parish_stock:
-        windowed = windowed.join(stock_as_of(stock, wanted), ["parroquia_id", "fecha"], "left")
+        windowed = windowed.join(stock_as_of(stock, wanted.distinct()), ["parroquia_id", "fecha"], "left")
         stock_col = F.col("stock_actual")
     else:
         stock_col = stock.agg(F.max("litraje_total")).scalar()

@@ -2,18 +2,17 @@
 
 Every series starts from fulfilled requests joined to their line totals and
 is reduced per parish and period through the spokesperson lookup
-(``lookup.reduce_by_parish``): map-side when the lookup is broadcast, else
-after a per-spokesperson partial aggregate, so a spokesperson filing a large
-share of all requests never lands whole in one task.
+(``lookup.reduce_by_parish``) after a per-spokesperson partial aggregate, so a
+spokesperson filing a large share of all requests never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.status import FULFILLED_STATUSES
-from .lookup import DEFAULT_BROADCAST_ROWS, attach_parish, reduce_by_parish
+from .lookup import attach_parish, reduce_by_parish
 from .requests import line_totals
 
 
@@ -25,14 +24,10 @@ def _fulfilled_with_quantity(requests: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
-def daily_consumption(
-    requests: DataFrame, lines: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def daily_consumption(requests: DataFrame, lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per (parroquia_id, fecha) with a fulfilled request: solicitudes and cantidad (0 without lines)."""
     rows = _fulfilled_with_quantity(requests, lines).withColumn("_one", F.lit(1))
-    reduced = reduce_by_parish(
-        rows, lookup, ["fecha"], {"n": ("sum", "_one"), "qty": ("sum", "qty")}, max_broadcast_rows
-    )
+    reduced = reduce_by_parish(rows, lookup, ["fecha"], {"n": ("sum", "_one"), "qty": ("sum", "qty")})
     return reduced.select(
         "parroquia_id",
         "fecha",
@@ -62,7 +57,7 @@ def municipality_consumption(monthly: DataFrame, parishes: DataFrame) -> DataFra
 
 
 def active_spokespersons(
-    requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    requests: DataFrame, lookup: DataFrame
 ) -> DataFrame:
     """Requests and distinct filing spokespersons per (parroquia_id, mes), any status.
 
@@ -76,8 +71,37 @@ def active_spokespersons(
         .groupBy("vocero_comunal", "mes")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    attached = attach_parish(per_pair, lookup, max_broadcast_rows)
+    attached = attach_parish(per_pair, lookup)
     return attached.groupBy("parroquia_id", "mes").agg(
         F.sum("n").cast("bigint").alias("solicitudes"),
         F.count(F.lit(1)).cast("bigint").alias("voceros_approx"),
     )
+
+
+def period_uplift(periods: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every distribution period with the parish's consumption while it ran and in as many days just before.
+
+    ``daily`` is :func:`daily_consumption`.  Each distinct parish and range is spread over
+    its days once, so repeated periods cost nothing and overlapping ones count alike.  All
+    five figures are NULL without a parish or a valid end.
+    """
+    span = ["parroquia_id", "fecha_inicio", "fecha_final"]
+    length = (F.datediff("fecha_final", "fecha_inicio") + 1).alias("dias")
+    valid = periods.filter(F.col("parroquia_id").isNotNull() & (F.col("fecha_final") >= F.col("fecha_inicio")))
+    ranges = valid.select(*span, length).distinct()
+    days = F.sequence(F.date_sub("fecha_inicio", F.col("dias")), F.col("fecha_final"))
+    joined = ranges.withColumn("fecha", F.explode(days)).join(daily, ["parroquia_id", "fecha"], "left")
+    running = F.col("fecha") >= F.col("fecha_inicio")
+
+    def total(column: str, when: Column, name: str) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0)).cast("bigint").alias(name)
+
+    figures = joined.groupBy(*span, "dias").agg(
+        total("solicitudes", running, "solicitudes"),
+        total("cantidad", running, "cantidad"),
+        total("solicitudes", ~running, "solicitudes_previas"),
+        total("cantidad", ~running, "cantidad_previa"),
+    )
+    return periods.select("id", *span).join(figures, span, "left").select(
+        "id", *span, "dias", "solicitudes", "cantidad", "solicitudes_previas", "cantidad_previa"
+    )

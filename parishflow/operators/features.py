@@ -16,13 +16,12 @@ For an as-of date ``d`` every parish gets one row:
 
 Plan: requests are read in two narrow projections — the fulfilled requests of
 the 12-month window (the date range is pushed into the scan) joined to their
-line totals, and every fulfilled or pending request for recency and backlog,
+lines, and every fulfilled or pending request for recency and backlog,
 which needs no quantities and so no join.  Reading the request columns twice
 is cheaper than shuffling the whole request history through the line join.
-Both branches are reduced per parish through the spokesperson lookup —
-attached map-side when the lookup is broadcast, else first reduced per
-spokesperson so that a hot spokesperson collapses before the shuffle join.  The stock figure is a scalar subquery,
-evaluated once.
+Both branches are reduced per spokesperson, so that a hot one collapses to a
+row, and then per parish through the spokesperson lookup.  The stock figure is a
+scalar subquery, evaluated once.
 """
 
 from __future__ import annotations
@@ -35,8 +34,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import as_dec10_2, div_round2, projection_72h, risk_indicator
 from ..functions.status import FULFILLED, PENDING, status_class
 from ..sources.schemas import DEC10_2
-from .lookup import DEFAULT_BROADCAST_ROWS, reduce_by_parish
-from .requests import line_totals
+from .lookup import reduce_by_parish
 
 DateLike = dt.date | str
 
@@ -85,7 +83,6 @@ def per_parish_activity(
     lookup: DataFrame,
     d: DateLike,
     point_in_time: bool = False,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per parish with any activity: c7, c30, c12 sums, latest fulfilled date and pending count.
 
@@ -101,8 +98,8 @@ def per_parish_activity(
     in_window = req.filter(
         (F.col("clase") == FULFILLED) & (F.col("fecha") >= start_12m) & (F.col("fecha") <= day)
     )
-    totals = line_totals(lines).select("solicitud_id", F.col("cantidad").alias("qty"))
-    consumed = in_window.join(totals, in_window["id"] == totals["solicitud_id"], "left").select(
+    quantities = lines.select("solicitud_id", F.col("cantidad").alias("qty"))
+    consumed = in_window.join(quantities, in_window["id"] == quantities["solicitud_id"]).select(
         "vocero_comunal",
         F.when(F.col("fecha") >= F.date_sub(day, 7), F.col("qty")).alias("c7"),
         F.when(F.col("fecha") >= F.date_sub(day, 30), F.col("qty")).alias("c30"),
@@ -124,7 +121,6 @@ def per_parish_activity(
             "last_fulfilled": ("max", "last_fulfilled"),
             "pending": ("sum", "pending"),
         },
-        max_broadcast_rows,
     )
 
 
@@ -155,7 +151,6 @@ def daily_features(
     point_in_time: bool = False,
     parish_stock: bool = False,
     municipality: int | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """One feature row per parish row as of ``d``.
 
@@ -169,7 +164,7 @@ def daily_features(
     if municipality is not None:
         parish_rows = parish_rows.filter(F.col("municipio_id") == F.lit(municipality))
         lookup = lookup.filter(F.col("municipio_id") == F.lit(municipality))
-    activity = per_parish_activity(requests, lines, lookup, d, point_in_time, max_broadcast_rows)
+    activity = per_parish_activity(requests, lines, lookup, d, point_in_time)
     rows = parish_rows.join(activity, "parroquia_id", "left")
     if parish_stock:
         latest = latest_stock_per_parish(stock, d).select(

@@ -9,9 +9,7 @@ Each stored feature row gets one of four labels, first match wins:
 * ``normal`` — otherwise.
 
 Periods are reduced to distinct (parish, day) flags before the join, so
-repeated or overlapping periods never repeat a feature row.  The flags table
-is broadcast only when proven small; otherwise both sides shuffle on the
-(unique) key.
+repeated or overlapping periods never repeat a feature row.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..sources.schemas import FEATURE_COLUMNS
-from .lookup import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 LABELS = ["abrir", "cerrar", "normal", "riesgo"]
 
@@ -55,11 +52,9 @@ def label_column() -> F.Column:
     )
 
 
-def label_rows(features: DataFrame, periods: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def label_rows(features: DataFrame, periods: DataFrame) -> DataFrame:
     """Training rows from feature rows keyed by (parroquia_id, fecha): key, nine features, etiqueta."""
-    flags = broadcast_if_small(
-        period_flags(periods).withColumnsRenamed({"parroquia_id": "_p", "fecha": "_f"}), max_broadcast_rows
-    )
+    flags = period_flags(periods).withColumnsRenamed({"parroquia_id": "_p", "fecha": "_f"})
     joined = features.join(
         flags, (features["parroquia_id"] == flags["_p"]) & (features["fecha"] == flags["_f"]), "left"
     )

@@ -7,11 +7,10 @@ parish.id.  Inactive spokespersons and councils still count.
 
 The chain is resolved once, on the dimension side, into one row per
 spokesperson (:func:`spokesperson_chain`).  Requests then need a single join on
-``vocero_comunal`` instead of four.  That join is broadcast only when the lookup
-is proven small (:func:`fits_in`); otherwise it is a shuffle join in which the
-spokespersons holding a large share of the requests (one may file a third of
-them) are split over sub-keys (:func:`salted_join`), so no task receives a
-whole hot spokesperson.
+``vocero_comunal`` instead of four.  Where a result allows it, requests are first
+reduced per spokesperson, so that one who files a third of them is a single row.
+Joins carry no hint: adaptive execution broadcasts a lookup whose measured size
+is small and splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -19,33 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# In a shuffle join, a key holding more than this share of the fact rows is split.
-HOT_KEY_SHARE = 0.01
-# Number of sub-keys a hot key is split into.
-SALT_BUCKETS = 64
-
-
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
-
-
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows.
-
-    The answer is remembered per query plan within one application, so a
-    lookup shared by several joins of a job is counted once.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``; else leave it to a shuffle join."""
-    return F.broadcast(df) if fits_in(df, max_rows) else df
-
 
 def spokesperson_chain(
     spokespersons: DataFrame, councils: DataFrame, communities: DataFrame, parishes: DataFrame
@@ -90,77 +62,31 @@ def spokesperson_parish(
     )
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Key values holding more than ``share`` of the rows (at most 1/share values, so a bounded list)."""
-    total = fact.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * share))
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold)
-    return [r[0] for r in counts.select(key).collect() if r[0] is not None]
-
-
-def salted_join(
-    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner", order_cols: list[str] | None = None
-) -> DataFrame:
-    """Shuffle join that splits hot keys of ``fact`` over SALT_BUCKETS sub-keys.
-
-    Fact rows of a hot key get a salt from a hash of ``order_cols`` (stable
-    under retries); the matching dimension rows are copied once per salt.  Only
-    hot keys are copied, so the dimension grows by at most
-    SALT_BUCKETS / HOT_KEY_SHARE rows.
-    """
-    hot = hot_keys(fact, fact_key)
-    if not hot:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], how)
-    hot_lit = F.array(*[F.lit(h) for h in hot])
-    salt_source = [F.col(c) for c in (order_cols or fact.columns)]
-    salted_fact = fact.withColumn(
-        "_salt",
-        F.when(F.array_contains(hot_lit, F.col(fact_key)), F.pmod(F.xxhash64(*salt_source), F.lit(SALT_BUCKETS)))
-        .otherwise(F.lit(0)),
-    )
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.array_contains(hot_lit, F.col(dim_key)), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
-            .otherwise(F.array(F.lit(0)))
-        ),
-    ).withColumnRenamed("_salt", "_dim_salt")
-    cond = (salted_fact[fact_key] == salted_dim[dim_key]) & (salted_fact["_salt"] == salted_dim["_dim_salt"])
-    return salted_fact.join(salted_dim, cond, how).drop("_salt", "_dim_salt")
-
-
 def _lookup_keys(lookup: DataFrame) -> DataFrame:
     return lookup.select(F.col("cedula").alias("_cedula"), "parroquia_id", "municipio_id")
 
 
-def attach_parish(
-    requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def attach_parish(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner-join requests (or per-spokesperson aggregates) to the lookup on vocero_comunal = cedula.
 
-    Adds ``parroquia_id`` and ``municipio_id``; rows that reach no parish drop
-    out.  A lookup too large to broadcast is joined with hot spokespersons split.
+    Adds ``parroquia_id`` and ``municipio_id``; rows that reach no parish drop out.
     """
-    small = _lookup_keys(lookup)
-    if fits_in(small, max_broadcast_rows):
-        return requests.join(F.broadcast(small), requests["vocero_comunal"] == small["_cedula"], "inner").drop("_cedula")
-    return salted_join(requests, small, "vocero_comunal", "_cedula").drop("_cedula")
+    keys = _lookup_keys(lookup)
+    return requests.join(keys, requests["vocero_comunal"] == keys["_cedula"], "inner").drop("_cedula")
 
 
-def request_parish_lookup(requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def request_parish_lookup(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each request that reaches a parish: id, fecha, estado, clase, parroquia_id.
 
     ``requests`` must carry the normalised ``estado``; ``clase`` is its status class.
     """
     from ..functions.status import status_class
 
-    joined = attach_parish(requests.select("id", "fecha", "estado", "vocero_comunal"), lookup, max_broadcast_rows)
+    joined = attach_parish(requests.select("id", "fecha", "estado", "vocero_comunal"), lookup)
     return joined.select("id", "fecha", "estado", status_class("estado").alias("clase"), "parroquia_id")
 
 
-def orphan_requests(requests: DataFrame, chain: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def orphan_requests(requests: DataFrame, chain: DataFrame) -> DataFrame:
     """Requests that reach no parish, with the first broken link (``motivo``).
 
     'no_spokesperson' when no spokesperson has the request's cedula; otherwise the
@@ -168,11 +94,7 @@ def orphan_requests(requests: DataFrame, chain: DataFrame, max_broadcast_rows: i
     partitions all requests.
     """
     reasons = chain.select(F.col("cedula").alias("_cedula"), F.col("motivo").alias("_motivo"))
-    fact = requests.select("id", "vocero_comunal")
-    if fits_in(reasons, max_broadcast_rows):
-        joined = fact.join(F.broadcast(reasons), F.col("vocero_comunal") == F.col("_cedula"), "left")
-    else:
-        joined = salted_join(fact, reasons, "vocero_comunal", "_cedula", "left", ["id"])
+    joined = requests.select("id", "vocero_comunal").join(reasons, F.col("vocero_comunal") == F.col("_cedula"), "left")
     motivo = F.when(F.col("_cedula").isNull(), F.lit("no_spokesperson")).otherwise(F.col("_motivo"))
     return joined.select("id", "vocero_comunal", motivo.alias("motivo")).filter(F.col("motivo").isNotNull())
 
@@ -181,35 +103,15 @@ def orphan_requests(requests: DataFrame, chain: DataFrame, max_broadcast_rows: i
 _MERGE = {"sum": "sum", "count": "sum", "max": "max", "min": "min"}
 
 
-def reduce_by_parish(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    aggs: dict[str, tuple[str, str]],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def reduce_by_parish(rows: DataFrame, lookup: DataFrame, keys: list[str], aggs: dict[str, tuple[str, str]]) -> DataFrame:
     """Aggregate spokesperson-keyed rows per (parroquia_id, *keys).
 
     ``aggs`` maps an output column to (function, input column), function one of
-    sum, count, max, min.  With a lookup small enough to broadcast, rows are
-    attached map-side and aggregated once per parish.  Otherwise they are first
-    reduced per (spokesperson, *keys) — partial aggregation absorbs a hot
-    spokesperson — so the shuffle join sees one row per spokesperson and key.
+    sum, count, max, min.  Rows are first reduced per (spokesperson, *keys), where
+    partial aggregation absorbs a hot spokesperson, so the join to the lookup sees
+    one row per spokesperson and key.
     """
-    def agg_exprs(merge: bool) -> list:
-        out = []
-        for name, (fn, col) in aggs.items():
-            fn = _MERGE[fn] if merge else fn
-            source = name if merge else col
-            if fn == "count":
-                out.append(F.count(F.col(source)).alias(name))
-            else:
-                out.append(getattr(F, fn)(F.col(source)).alias(name))
-        return out
-
-    if fits_in(_lookup_keys(lookup), max_broadcast_rows):
-        attached = attach_parish(rows, lookup, max_broadcast_rows)
-        return attached.groupBy("parroquia_id", *keys).agg(*agg_exprs(False))
-    per_spokesperson = rows.groupBy("vocero_comunal", *keys).agg(*agg_exprs(False))
-    attached = attach_parish(per_spokesperson, lookup, max_broadcast_rows)
-    return attached.groupBy("parroquia_id", *keys).agg(*agg_exprs(True))
+    first = [getattr(F, fn)(col).alias(name) for name, (fn, col) in aggs.items()]
+    merged = [getattr(F, _MERGE[fn])(name).alias(name) for name, (fn, _) in aggs.items()]
+    per_spokesperson = rows.groupBy("vocero_comunal", *keys).agg(*first)
+    return attach_parish(per_spokesperson, lookup).groupBy("parroquia_id", *keys).agg(*merged)

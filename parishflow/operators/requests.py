@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.status import PENDING, PENDING_STATUSES, status_class
-from .lookup import DEFAULT_BROADCAST_ROWS, reduce_by_parish
+from .lookup import reduce_by_parish
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -83,14 +83,11 @@ def requests_per_spokesperson(requests: DataFrame) -> DataFrame:
     return requests.groupBy("vocero_comunal").agg(F.count(F.lit(1)).alias("n"))
 
 
-def pending_requests_by_parish(
-    requests: DataFrame, lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def pending_requests_by_parish(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Pending requests per (parish, status): count, oldest and newest date.
 
-    With a broadcast lookup requests are attached map-side; otherwise they are
-    first reduced per (spokesperson, status), so a hot spokesperson collapses
-    to a handful of rows before the shuffle join.
+    Requests are first reduced per (spokesperson, status), so a hot spokesperson
+    collapses to a handful of rows before the join.
     """
     pending = requests.filter(F.col("estado").isin(PENDING_STATUSES)).select(
         "vocero_comunal", "estado", "fecha", F.lit(1).alias("_one")
@@ -100,7 +97,6 @@ def pending_requests_by_parish(
         lookup,
         ["estado"],
         {"n": ("sum", "_one"), "mas_antigua": ("min", "fecha"), "mas_reciente": ("max", "fecha")},
-        max_broadcast_rows,
     )
     return reduced.select(
         "parroquia_id", "estado", F.col("n").cast("bigint").alias("solicitudes"), "mas_antigua", "mas_reciente"

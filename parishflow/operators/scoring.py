@@ -3,9 +3,10 @@
 Request bodies are raw JSON typed by hand.  Each body is parsed once into a
 VARIANT, which keeps every value's JSON type, so the checks can tell the
 number 3 from the text "3" and 1.0 from 1.5 without any Python.  A body must
-be a JSON object holding the nine service fields (keys matched exactly):
-seven numbers (a JSON number or text holding one) and two whole numbers (a
-JSON integer, a number with zero fraction, or text holding an integer).
+be a JSON object, with nothing after it, holding the nine service fields (keys
+matched exactly; of a repeated key the last value counts): seven finite numbers (a
+JSON number or text holding one) and two whole numbers (a JSON integer, a number
+with zero fraction, or text holding an integer).
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ def _field(v: Column, name: str) -> tuple[Column, Column]:
 
 def _number(v: Column, name: str) -> Column:
     kind, text = _field(v, name)
-    return (
-        F.when(kind.rlike(NUMERIC_VARIANT), F.try_variant_get(v, f"$.{name}", "double"))
-        .when((kind == "STRING") & text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
+    value = F.when(kind.rlike(NUMERIC_VARIANT), F.try_variant_get(v, f"$.{name}", "double")).when(
+        (kind == "STRING") & text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double")
     )
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _whole(v: Column, name: str) -> Column:
@@ -64,6 +65,26 @@ def _whole(v: Column, name: str) -> Column:
     return F.when(value.between(INT_MIN, INT_MAX), value.cast("int"))
 
 
+def _parse_body(requests: DataFrame) -> DataFrame:
+    """The bodies as VARIANT in ``_v``; NULL where the text is not exactly one JSON value.
+
+    The parser stops after the first value.  Each body is therefore parsed as the first
+    item of a list that ends in a number only this body has: text behind the value would
+    break the list or displace that number.
+    """
+    spark, setting = requests.sparkSession, "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        ending = F.xxhash64("cuerpo")
+        listed = F.try_parse_json(F.concat(F.lit("["), "cuerpo", F.lit(","), ending.cast("string"), F.lit("]")))
+        parsed = requests.select("request_id", "usuario", listed.alias("_list"), ending.alias("_ending"))
+        whole = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_ending")
+        return parsed.select("request_id", "usuario", F.when(whole, F.try_variant_get("_list", "$[0]", "variant")).alias("_v"))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: usuario, valid, sorted errors and the nine typed fields.
 
@@ -73,7 +94,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     whole body is valid.
     """
     distinct = requests.select("request_id", "usuario", "cuerpo").distinct()
-    parsed = distinct.select("request_id", "usuario", F.try_parse_json("cuerpo").alias("_v"))
+    parsed = _parse_body(distinct)
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     typed = {name: _number(F.col("_v"), name) for name in NUMBER_FIELDS}
     typed.update({name: _whole(F.col("_v"), name) for name in WHOLE_FIELDS})

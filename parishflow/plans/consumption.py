@@ -31,3 +31,9 @@ def active_spokespersons_approx(spark: SparkSession, tables_dir: str) -> DataFra
     """Requests and distinct filing spokespersons per parish per month."""
     raw = RawTables(spark, tables_dir)
     return cons.active_spokespersons(raw.requests, raw.lookup)
+
+
+def period_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each distribution period handed out, against equally many days just before it."""
+    raw = RawTables(spark, tables_dir)
+    return cons.period_uplift(raw.periods, cons.daily_consumption(raw.requests, raw.lines, raw.lookup))

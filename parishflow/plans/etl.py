@@ -95,7 +95,8 @@ def features_gap_fill(
     stored = _stored(raw, target)
     keys = stored.filter(F.col("fecha").between(F.lit(first), F.lit(last))).select("parroquia_id", "fecha")
     gaps = bf.date_grid(raw.parishes, first, last).join(keys, ["parroquia_id", "fecha"], "left_anti")
-    missing = bf.features_backfill(raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, first, last, keys=gaps)
+    # Computed once; numbering the rows reads them more than once.
+    missing = reusable(bf.features_backfill(raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, first, last, keys=gaps))
     rows = dense_ids(missing, ["fecha", "parroquia_id"], sinks.next_id(stored)).select(
         *[c for c in FEATURES_PARROQUIA_DAILY.fieldNames() if c not in ("created_at", "updated_at")],
         run_at.alias("created_at"),
@@ -103,9 +104,7 @@ def features_gap_fill(
     )
     if target is None:
         return rows
-    staged_at = sinks.staging_path(target)
-    rows.write.mode("errorifexists").parquet(staged_at)
-    inserted = spark.read.schema(FEATURES_PARROQUIA_DAILY).parquet(staged_at)
+    inserted = reusable(rows)
     sinks.append_new_rows(spark, target, inserted)
     return inserted
 

@@ -13,6 +13,7 @@ from ..operators import labels as lb
 from ..operators import splits as sp
 from ..session import reusable
 from ..sources.schemas import FEATURE_ROW
+from ..sources.sinks import by_date
 from .raw import RawTables, resolve_date
 
 log = logging.getLogger(__name__)
@@ -48,18 +49,14 @@ def compute_backfill(raw: RawTables, start: dt.date, end: dt.date) -> DataFrame:
 def write_by_date(df: DataFrame, output: str, start: dt.date, end: dt.date) -> DataFrame:
     """Replace the dates of [start, end] under ``output`` (partitioned by fecha), leaving other dates.
 
-    Dynamic partition overwrite commits the whole range at once: a run that
-    stops part-way commits nothing, and running the range again replaces
-    exactly its dates, so a resumed run neither duplicates nor misses a date.
+    A run that stops while its dates are being replaced can leave some of them
+    incomplete.  Running the range again replaces exactly its dates, so a resumed run
+    neither duplicates nor misses a date.
     """
     spark = df.sparkSession
     columns = [f.name for f in FEATURE_ROW.fields]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*columns).repartition(F.col("fecha")).write.mode("overwrite").partitionBy("fecha").parquet(output)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = by_date(df.select(*columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("fecha").parquet(output)
     written = spark.read.parquet(output)
     return written.filter(F.col("fecha").between(F.lit(start), F.lit(end))).select(
         *[F.col(c).cast(FEATURE_ROW[c].dataType) for c in columns]
@@ -156,6 +153,20 @@ def backfill_training_dataset(
     return lb.label_rows(compute_backfill(raw, first, last), raw.periods)
 
 
+def backfill_parish_stock_labels(
+    spark: SparkSession, tables_dir: str, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    """A labelled training set in which 'riesgo' compares each parish's own stock with its own minimum.
+
+    Both are the latest known on each day, so later snapshots never change earlier rows.
+    """
+    raw = RawTables(spark, tables_dir)
+    first, last = one_year_ending(raw, end, start)
+    rows = backfill_parish_stock(spark, tables_dir, first, last).drop("stock_minimo")
+    minimum = bf.minimum_as_of(raw.stored_features, bf.date_grid(raw.parishes, first, last).distinct())
+    return lb.label_rows(rows.join(minimum, ["parroquia_id", "fecha"], "left"), raw.periods)
+
+
 def sample_requests_exact(spark: SparkSession, tables_dir: str, k: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(k, n) requests drawn uniformly without replacement, fixed by the seed."""
     raw = RawTables(spark, tables_dir)

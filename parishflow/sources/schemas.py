@@ -1,7 +1,7 @@
 """Explicit schemas of every table the library reads or writes.
 
-Raw tables are always read with these schemas, never inferred, so a file with
-an unexpected layout fails at the scan instead of deep inside a job.
+Raw tables are always read with these schemas, never inferred; ``tables`` checks
+that a file has the columns and maps older layouts.
 """
 
 from __future__ import annotations

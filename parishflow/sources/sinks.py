@@ -4,13 +4,15 @@ Plain Parquet has no transactions and no MERGE, so the stored feature table
 is kept partitioned by ``fecha`` and changed one date partition at a time:
 the affected dates are read, merged with the batch, staged to a separate
 folder (which also cuts the lineage back to the files being replaced), and
-written back with dynamic partition overwrite.  Dates the batch does not touch
+written back with dynamic partition overwrite.  A run that stops midway is
+finished from its staged copy by the next one.  Dates the batch does not touch
 are never rewritten.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.ranking import dense_ids
-from ..session import reusable, scratch_path
+from ..session import reusable
 from .schemas import FEATURE_VALUE_COLUMNS, FEATURES_PARROQUIA_DAILY
 
 KEY = ["fecha", "parroquia_id"]
@@ -61,8 +63,8 @@ def import_feature_table(source: DataFrame, target: str) -> DataFrame:
 
 
 def by_date(rows: DataFrame) -> DataFrame:
-    """Rows clustered by fecha so that each date partition is written as one file, not one per task."""
-    return rows.repartition(F.col("fecha"))
+    """Rows clustered by fecha, so that a date is written as few files; adaptive execution splits a large date over tasks."""
+    return rows.hint("rebalance", "fecha")
 
 
 def reject_duplicate_keys(batch: DataFrame, key: list[str] = KEY) -> None:
@@ -117,39 +119,57 @@ def next_id(table: DataFrame) -> int:
     return int(table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
 
 
-def staging_path(target: str) -> str:
-    """A fresh staging folder beside the target (same storage, hidden from readers)."""
+def _storage(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the function that makes its paths."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
+def _staging_root(target: str) -> str:
+    """Where batches for ``target`` are staged: beside it, so that any later run finds them, and hidden from readers."""
     parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/_staging_{name}_{uuid.uuid4().hex}"
+    return f"{parent}/_staging_{name}"
 
 
-def overwrite_dates(spark: SparkSession, rows: DataFrame, target: str) -> None:
-    """Stage ``rows`` then replace exactly their fecha partitions of ``target``.
+def _replace_dates(spark: SparkSession, staged_at: str, target: str) -> None:
+    """Replace the staged rows' fecha partitions of ``target``; repeating this does no harm."""
+    staged = spark.read.schema(FEATURES_PARROQUIA_DAILY).parquet(staged_at)
+    by_date(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(target)
 
-    The staging copy goes to the shared checkpoint folder when the session has
-    one, else to a hidden folder beside the target.
+
+def finish_interrupted(spark: SparkSession, target: str) -> int:
+    """Apply batches that earlier runs staged completely but may have stopped applying; returns how many.
+
+    A date's folder is removed before its new files are moved in, so a run that stops in
+    between leaves the date incomplete.  Its staged copy holds all rows of the date.
     """
-    try:
-        staged_at = scratch_path(spark, "staging")
-    except RuntimeError:
-        staged_at = staging_path(target)
-    columns = FEATURES_PARROQUIA_DAILY.fieldNames()
-    rows.select(*columns).write.mode("errorifexists").parquet(staged_at)
-    staged = spark.read.schema(FEATURES_PARROQUIA_DAILY).parquet(staged_at)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        by_date(staged).write.mode("overwrite").partitionBy("fecha").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    files, to_path = _storage(spark, target)
+    root = to_path(_staging_root(target))
+    runs = sorted(status.getPath().toString() for status in files.listStatus(root)) if files.exists(root) else []
+    open_runs = [run for run in runs if files.exists(to_path(f"{run}/_SUCCESS")) and not files.exists(to_path(f"{run}/_APPLIED"))]
+    for run in open_runs:
+        _replace_dates(spark, run, target)
+        files.create(to_path(f"{run}/_APPLIED")).close()
+    return len(open_runs)
+
+
+def overwrite_dates(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Stage ``rows``, replace exactly their fecha partitions of ``target``, then drop the staged copy."""
+    staged_at = f"{_staging_root(target)}/{time.time_ns()}-{uuid.uuid4().hex}"
+    rows.select(*FEATURES_PARROQUIA_DAILY.fieldNames()).write.mode("errorifexists").parquet(staged_at)
+    _replace_dates(spark, staged_at, target)
+    files, to_path = _storage(spark, target)
+    files.delete(to_path(staged_at), True)
 
 
 def upsert_features(spark: SparkSession, target: str, batch: DataFrame, t: dt.datetime) -> DataFrame:
     """Upsert ``batch`` (keyed by fecha, parroquia_id) into the feature table at ``target``.
 
-    Creates the table when absent, rejects a batch holding a key twice, and
-    rewrites only the batch's dates.  Returns the whole table after the run.
+    Creates the table when absent, finishes an interrupted earlier upsert, rejects a
+    batch holding a key twice, and rewrites only the batch's dates.  Returns the whole
+    table after the run.
     """
+    finish_interrupted(spark, target)
     table = ensure_table(spark, target, FEATURES_PARROQUIA_DAILY, ["fecha"])
     batch = reusable(batch)
     dates = batch_dates(batch)

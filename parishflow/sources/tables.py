@@ -25,13 +25,10 @@ COLUMN_ALIASES: dict[str, dict[str, str]] = {
         "parroquia": "parroquia_id",
         "solicitudes_pendientes": "entregas_pendientes",
     },
-    "periodo": {"fecha_fin": "fecha_final"},
+    "periodo": {"fecha_fin": "fecha_final", "parroquia": "parroquia_id"},
     "almacen": {"parroquia_id": "parroquia"},
 }
 
-# Opt-in alias: stock capacity is not a stock floor, so it is only mapped on request.
-CAPACITY_AS_MINIMUM = {"stock_capacidad": "stock_minimo"}
-
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (a folder of Parquet tables)."""
@@ -39,43 +36,65 @@ def table_path(base_dir: str, name: str) -> str:
     return single
 
 
-def resolve_schema(df: DataFrame, table: str, extra_aliases: dict[str, str] | None = None) -> DataFrame:
-    """Rename known older column spellings of ``table`` to the canonical names.
+# Values of columns that older layouts did not have yet, put on every row.  None stands
+# for columns that are optional, as the source system does not guarantee them.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "parroquia": {"nombre": None, "municipio_id": None},
+    "consejo_comunal": {"solicitud": "DISPONIBLE", "estado": 1},
+    "vocero_comunal": {"estado": 1},
+    "solicitud": {"estado": "PENDIENTE"},
+    "features_parroquia_daily": {"stock_minimo": None, "calidad_datos": None},
+}
+
+
+class UnknownLayout(ValueError):
+    """A table lacks needed columns under every name they are known by."""
+
 
-    A column is only renamed when the canonical name is absent, so a table that
-    already uses the canonical layout passes through unchanged.
+def column_sources(found: list[str], table: str) -> dict[str, tuple[str, str | None]]:
+    """For each canonical column of ``table``: how it is obtained and the found column it comes from.
+
+    'kept' under its own name, 'renamed' from an older one, 'default' where it is absent
+    but has a declared default, else 'missing'.
     """
-    aliases = dict(COLUMN_ALIASES.get(table, {}))
-    aliases.update(extra_aliases or {})
-    renames = {old: new for old, new in aliases.items() if old in df.columns and new not in df.columns}
-    return df.withColumnsRenamed(renames) if renames else df
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to its types; absent columns become NULL."""
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    older = {new: old for old, new in COLUMN_ALIASES.get(table, {}).items() if old in found}
+    sources: dict[str, tuple[str, str | None]] = {}
+    for name in schemas.TABLES[table].fieldNames():
+        if name in found:
+            sources[name] = "kept", name
+        elif name in older:
+            sources[name] = "renamed", older[name]
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            sources[name] = "default" if name in COLUMN_DEFAULTS.get(table, {}) else "missing", None
+    return sources
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its explicit schema.
+def restore_layout(df: DataFrame, table: str) -> DataFrame:
+    """``df``, an export of ``table`` in any known layout, with the canonical columns and types.
 
-    Tables whose layout differs from the canonical one (older column names) are
-    read by their own file schema, renamed and conformed.
+    Defaults never replace NULLs of a column that exists.  Raises :class:`UnknownLayout`
+    when a column is missing, naming it and the columns found.
     """
-    schema = schemas.TABLES[name]
-    path = table_path(base_dir, name)
-    if name in COLUMN_ALIASES:
-        file_cols = spark.read.parquet(path).columns
-        if any(old in file_cols for old in COLUMN_ALIASES[name]):
-            return conform(resolve_schema(spark.read.parquet(path), name), schema)
-    return spark.read.schema(schema).parquet(path)
+    sources = column_sources(df.columns, table)
+    missing = [name for name, (origin, _) in sources.items() if origin == "missing"]
+    if missing:
+        raise UnknownLayout(f"table {table} lacks {', '.join(missing)}; it has {', '.join(df.columns)}")
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    return df.select(
+        *[
+            (F.col(sources[field.name][1]) if sources[field.name][1] else F.lit(defaults[field.name])).cast(field.dataType).alias(field.name)
+            for field in schemas.TABLES[table].fields
+        ]
+    )
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` in the canonical layout (see :func:`restore_layout`)."""
+    path, schema = table_path(base_dir, name), schemas.TABLES[name]
+    stored = spark.read.parquet(path)
+    if set(schema.fieldNames()) <= set(stored.columns):
+        return spark.read.schema(schema).parquet(path)
+    return restore_layout(stored, name)
 
 
 def read_requests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -187,3 +187,112 @@ def test_golden_drift(spark, base, cur, d, p):
 
 def test_drift_alert_threshold():
     assert not (2 / 10 > dr.ALERT_SHARE) and (2 / 9 > dr.ALERT_SHARE)
+
+
+def test_golden_consumption_lookup_and_orphans(golden_tables):
+    from parishflow.operators import consumption as cons
+    from parishflow.operators import requests as rq
+
+    _, lookup, requests, lines, _ = golden_tables
+    daily = {(r["parroquia_id"], str(r["fecha"])): (r["solicitudes"], r["cantidad"]) for r in cons.daily_consumption(requests, lines, lookup).collect()}
+    assert daily[1, "2024-02-29"] == (1, 5) and daily[1, "2024-02-21"] == (1, 7)
+    assert daily[2, "2024-02-19"] == (1, 0) and daily[4, "2024-03-05"] == (1, 6)
+    assert len(daily) == 9  # the spokesperson without a council counts nowhere
+    attached = {r["id"]: (r["parroquia_id"], r["clase"]) for r in lk.request_parish_lookup(requests, lookup).collect()}
+    assert 14 not in attached and len(attached) == 13 and attached[10] == (2, "fulfilled")
+    quantities = {r["id"]: (r["lineas"], r["cantidad"]) for r in rq.request_quantities(requests, lines).collect()}
+    assert quantities[1] == (3, 5) and quantities[8] == (2, 8) and quantities[10] == (0, 0)
+
+
+def test_golden_period_uplift(golden_tables, spark):
+    from parishflow.operators import consumption as cons
+
+    _, lookup, requests, lines, _ = golden_tables
+    periods = spark.createDataFrame(
+        [
+            (1, _date("2024-02-22"), _date("2024-02-29"), 1), (2, _date("2024-02-22"), _date("2024-02-29"), 1),
+            (3, _date("2024-02-22"), None, 1), (4, _date("2024-02-22"), _date("2024-02-21"), 1),
+            (5, _date("2024-02-22"), _date("2024-02-22"), 3), (6, _date("2024-02-22"), _date("2024-02-29"), None),
+        ],
+        schemas.PERIODO,
+    )
+    rows = {r["id"]: tuple(r)[4:] for r in cons.period_uplift(periods, cons.daily_consumption(requests, lines, lookup)).collect()}
+    assert rows[1] == rows[2] == (8, 2, 10, 1, 7)  # requests 1 and 2 while it ran, 3 in the eight days before
+    assert rows[3] == rows[4] == rows[6] == (None,) * 5
+    assert rows[5] == (1, 0, 0, 0, 0)
+
+
+def test_golden_label_summaries(spark):
+    # Made-up labels: three normal rows, one that opens.
+    rows = spark.createDataFrame([("normal",)] * 3 + [("abrir",)], "etiqueta string")
+    assert [(r["etiqueta"], r["n"], r["share"]) for r in lb.label_distribution(rows).collect()] == [("normal", 3, 0.75), ("abrir", 1, 0.25)]
+    assert {r["etiqueta"]: (r["indice"], r["n"]) for r in lb.encode_labels(rows).collect()} == {"abrir": (0, 1), "normal": (1, 3)}
+    weights = {r["etiqueta"]: r["weight"] for r in lb.class_weights(rows).collect()}
+    assert weights["abrir"] == pytest.approx(2.0) and weights["normal"] == pytest.approx(4 / 6)
+
+
+def test_golden_own_stock_and_minimum(spark):
+    from parishflow.operators.backfill import minimum_as_of, stock_as_of
+
+    day = _date("2024-01-10")
+    wanted = spark.createDataFrame([(1, day), (2, day), (3, day)], "parroquia_id long, fecha date")
+    stock = spark.createDataFrame(
+        [
+            (1, 1, _date("2024-01-01"), None, Decimal("500"), None), (2, 1, day, None, Decimal("-3"), None),
+            (3, 1, _date("2024-01-11"), None, Decimal("900"), None), (4, 2, day, None, Decimal("10"), None),
+            (5, 2, day, None, Decimal("20"), dt.datetime(2024, 1, 10)), (6, None, day, None, Decimal("7"), None),
+        ],
+        schemas.ALMACEN,
+    )
+    assert {r[0]: r["stock_actual"] for r in stock_as_of(stock, wanted).collect()} == {1: Decimal("-3"), 2: Decimal("20"), 3: None}
+    stored = spark.createDataFrame(
+        [(1, 1, _date("2024-01-02"), Decimal("100")), (2, 1, _date("2024-01-03"), None), (3, 2, _date("2024-01-12"), Decimal("50"))],
+        "id long, parroquia_id long, fecha date, stock_minimo decimal(10,2)",
+    )
+    assert {r[0]: r["stock_minimo"] for r in minimum_as_of(stored, wanted).collect()} == {1: Decimal("100"), 2: None, 3: None}
+
+
+def test_fractional_consumption_keeps_its_projection(spark):
+    from parishflow.functions.numeric import projection_72h
+
+    row = spark.createDataFrame([(Decimal("12.50"),)], "c decimal(10,2)").select(projection_72h(F.col("c"))).first()
+    assert row[0] == Decimal("5.36")
+
+
+def test_upsert_stopped_midway_is_finished_by_the_next_run(spark, tmp_out):
+    target = f"{tmp_out}/features"
+    columns = [c for c in schemas.FEATURES_PARROQUIA_DAILY.fieldNames() if c not in ("id", "created_at", "updated_at")]
+    days = [_date("2024-01-01"), _date("2024-01-02")]
+    batch = spark.createDataFrame([(p, d) for p in (1, 2, 3) for d in days], "parroquia_id long, fecha date")
+    batch = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).cast(schemas.FEATURES_PARROQUIA_DAILY[c].dataType).alias(c) for c in columns])
+    sinks.upsert_features(spark, target, batch, dt.datetime(2024, 1, 3))
+    before = {(r["parroquia_id"], r["fecha"]): (r["id"], r["created_at"]) for r in sinks.upsert_features(spark, target, batch.limit(0), dt.datetime(2024, 1, 3)).collect()}
+    # A run that stopped after staging its rows and removing a date's folder.
+    staged = f"{sinks._staging_root(target)}/1-stopped"
+    table = spark.read.schema(schemas.FEATURES_PARROQUIA_DAILY).parquet(target)
+    table.filter(F.col("fecha") == days[0]).write.parquet(staged)
+    files, to_path = sinks._storage(spark, target)
+    assert files.delete(to_path(f"{target}/fecha=2024-01-01"), True)
+    after = sinks.upsert_features(spark, target, batch.filter("parroquia_id = 1"), dt.datetime(2024, 1, 4)).collect()
+    assert {(r["parroquia_id"], r["fecha"]): (r["id"], r["created_at"]) for r in after} == before and len(before) == 6
+
+
+def test_drift_of_large_negative_values_and_uneven_samples(spark):
+    import time
+
+    import numpy as np
+
+    from parishflow.functions.kstest import exact_pvalue, ks_pvalue
+
+    # Made-up values near -10 million, where neighbouring values differ by 1.
+    a, b = [-1e7 + i for i in range(0, 4000, 2)], [-1e7 + i for i in range(80, 3080, 2)]
+    frames = [spark.createDataFrame([(v,) for v in values], "v double") for values in (a, b)]
+    grid = np.array(sorted(a + b))
+    gap = np.abs(np.searchsorted(a, grid, "right") / len(a) - np.searchsorted(b, grid, "right") / len(b)).max()
+    assert dr.ks_statistic(*frames, columns=["v"]).first()["d"] == pytest.approx(gap)
+    for n in (2, 5, 100, 600):
+        m = 20_000
+        d = round(1.1 / (n * m / (n + m)) ** 0.5 * n * m) / (n * m)
+        start = time.perf_counter()
+        p = ks_pvalue(n, m, d)
+        assert time.perf_counter() - start < 1 and abs(p - exact_pvalue(n, m, d)) < 0.005

@@ -1,4 +1,4 @@
-"""The shuffle-join paths used for lookups too large to broadcast give the broadcast results."""
+"""Results do not depend on whether a lookup is broadcast, and the flagship plan stays in the JVM."""
 
 from __future__ import annotations
 
@@ -8,37 +8,22 @@ import io
 from pyspark.sql import functions as F
 
 from parishflow.operators import features as feat
-from parishflow.operators import lookup as lk
+from parishflow.plans import consumption, features
 from parishflow.plans.raw import RawTables
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
-def test_salted_join_matches_plain_join(spark):
-    # Made-up fact rows: key "hot" holds most of them.
-    fact = spark.createDataFrame([(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)] + [(999, None)],
-                                 "id long, vocero_comunal string")
-    dim = spark.createDataFrame([("hot", 1), ("k0", 2), ("k1", 3), ("k8", 4)], "cedula string, v int")
-    for how in ["inner", "left"]:
-        salted = lk.salted_join(fact, dim, "vocero_comunal", "cedula", how, ["id"])
-        plain = fact.join(dim, fact["vocero_comunal"] == dim["cedula"], how)
-        assert_same_rows(rows_of_spark(salted.select("id", "v")), rows_of_spark(plain.select("id", "v")))
-
-
-def test_shuffle_lookup_paths_match_broadcast(spark, sf001):
-    raw = RawTables(spark, sf001)
-    assert_same_rows(
-        rows_of_spark(lk.request_parish_lookup(raw.requests, raw.lookup, max_broadcast_rows=0)),
-        rows_of_spark(lk.request_parish_lookup(raw.requests, raw.lookup)),
-    )
-    assert_same_rows(
-        rows_of_spark(lk.orphan_requests(raw.requests, raw.chain, max_broadcast_rows=0)),
-        rows_of_spark(lk.orphan_requests(raw.requests, raw.chain)),
-    )
-    day = "2024-12-31"
-    assert_same_rows(
-        rows_of_spark(feat.daily_features(raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, day, max_broadcast_rows=0)),
-        rows_of_spark(feat.daily_features(raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, day)),
-    )
+def test_results_are_the_same_without_broadcast_joins(spark, sf0001):
+    jobs = [features.request_parish_lookup, features.orphan_requests, features.daily_features, consumption.daily_consumption]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    for job in jobs:
+        usual = rows_of_spark(job(spark, sf0001))
+        spark.conf.set(setting, "-1")
+        try:
+            assert_same_rows(rows_of_spark(job(spark, sf0001)), usual)
+        finally:
+            spark.conf.set(setting, before)
 
 
 def test_flagship_plan_has_no_python_and_pushes_date_filter(spark, sf001):
