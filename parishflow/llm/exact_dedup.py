@@ -57,7 +57,7 @@ def _match(table_bytes: int):
                     used += len(text) + 200
                 _add(table, text, batch["keep_id"][row].as_py(), batch["group_size"][row].as_py())
             if spilled:
-                yield batch.take(pa.array(spilled))
+                yield pa.RecordBatch.from_arrays(batch.take(pa.array(spilled)).columns, names=NAMES)
         found = iter(table.items())
         while part := [item for item, _ in zip(found, range(10_000))]:
             keys, sizes = zip(*(group for _, group in part))

@@ -135,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
     A null URL, or one without ``://``, has an empty host and path.
     """
     spark = pages.sparkSession
-    lengths = sorted({len(rule.path) for rule in rules})
+    lengths = sorted({len(rule.path) for rule in rules}) or [0]
     located = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     keyed = located.withColumn("keys", rule_keys(F.col("host"), F.col("path"), lengths))
     universe = keyed.select(F.explode("keys").alias("key")).select(F.xxhash64("key").alias("hash"))
@@ -163,7 +163,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
             yield pa.StructArray.from_arrays([place, pa.array(np.append(blocked, False)[first] & found)], names=["place", "blocked"])
 
     hashes = F.transform("keys", lambda k: F.xxhash64(k))
-    return keyed.withColumn("found", decide(hashes)).select(
+    # Declared non-deterministic so that filters on the result do not look every URL up again.
+    return keyed.withColumn("found", decide.asNondeterministic()(hashes)).select(
         key, "host", "path", F.get("keys", F.col("found.place")).alias("rule"),
         F.when(F.col("found.blocked"), "block").otherwise("allow").alias("verdict"),
     )
