@@ -146,8 +146,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
 
     shared = spark.sparkContext.broadcast((cascade("block"), cascade("allow")))
 
-    @F.arrow_udf("place int, blocked boolean")
+    @F.arrow_udf("int")
     def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Twice the place of the first fitting key, plus 1 if it blocks; null if none fits."""
         block, allow = shared.value
         for keys in batches:
             hashes = keys.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -159,12 +160,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
             at = np.searchsorted(hits, begins)  # first fitting key at or after the row's first
             first = np.append(hits, len(hashes))[at]
             found = first < ends
-            place = pa.array(first - begins, pa.int32(), mask=~found)
-            yield pa.StructArray.from_arrays([place, pa.array(np.append(blocked, False)[first] & found)], names=["place", "blocked"])
+            yield pa.array(2 * (first - begins) + np.append(blocked, False)[first], pa.int32(), mask=~found)
 
     hashes = F.transform("keys", lambda k: F.xxhash64(k))
-    # Declared non-deterministic so that filters on the result do not look every URL up again.
-    return keyed.withColumn("found", decide.asNondeterministic()(hashes)).select(
-        key, "host", "path", F.get("keys", F.col("found.place")).alias("rule"),
-        F.when(F.col("found.blocked"), "block").otherwise("allow").alias("verdict"),
+    return keyed.withColumn("found", decide(hashes)).select(
+        key, "host", "path", F.get("keys", F.shiftright("found", 1)).alias("rule"),
+        F.when(F.col("found") % 2 == 1, "block").otherwise("allow").alias("verdict"),
     )
