@@ -17,8 +17,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 SAFE_CUT = re.compile(r" (?<=\S )(?=\S)")
 # Longer stretches without a safe cut are encoded each time instead of being remembered.
 LONGEST_REMEMBERED = 64
-# Remembered words per worker (under 200 bytes each); beyond it the memory starts afresh.
-MOST_REMEMBERED = 1_500_000
+# Remembered words per worker (under 200 bytes each).  Frequent words come early; what is
+# new to a full memory is encoded again in every batch.
+MOST_REMEMBERED = 700_000
 # Bytes of text split into words at a time, and words joined into one string for the tokenizer.
 BATCH_BYTES, JOINED = 1 << 20, 32
 
@@ -74,28 +75,29 @@ class WordEncoder:
                 yield np.array(encoding.ids, dtype="<u4")
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Remembers ``words`` as they stand after a space; returns those too long to keep."""
+        """Encodes ``words`` as they stand after a space and remembers them; returns those it has no room for."""
+        room = len(self.known) < MOST_REMEMBERED
+        rest: dict[str, bytes] = {}
         odd = {w for w in words if len(w) > LONGEST_REMEMBERED or " " in w or w[-1].isspace()}
         plain = list(words - odd)
         groups = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
         for group, ids in zip(groups, self._ids(" " + " ".join(group) for group in groups)):
             starts = np.flatnonzero(self.opens_word[ids]) * 4
             ends, raw = [*starts[1:].tolist(), ids.nbytes], ids.tobytes()
-            self.known.update((w, raw[a:b]) for w, a, b in zip(group, starts.tolist(), ends, strict=True))
-        return {w: ids.tobytes() for w, ids in zip(odd, self._ids(" " + w for w in odd))}
+            (self.known if room else rest).update((w, raw[a:b]) for w, a, b in zip(group, starts.tolist(), ends, strict=True))
+        rest.update((w, ids.tobytes()) for w, ids in zip(odd, self._ids(" " + w for w in odd)))
+        return rest
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
         pieces = [SAFE_CUT.split(text) for text in texts]
         starts = [ids.tobytes() for ids in self._ids(p.pop(0) for p in pieces)]
-        odd = self._learn(set(chain.from_iterable(pieces)).difference(self.known))
+        rest = self._learn(set(chain.from_iterable(pieces)).difference(self.known))
         known = self.known
         for start, words in zip(starts, pieces):
             try:
                 yield start + b"".join(map(known.__getitem__, words))
             except KeyError:
-                yield start + b"".join(odd[w] if w in odd else known[w] for w in words)
+                yield start + b"".join([known.get(w) or rest[w] for w in words])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; null counts as empty.
