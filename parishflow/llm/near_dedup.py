@@ -5,8 +5,9 @@ independent trees deal the texts into nodes: a tree's root branches by one minwi
 and a node that is too large to compare branches again, each text following the minwise
 shingles that the node's path selects.  Similar texts choose the same path in some tree
 almost surely.  Small nodes are compared exhaustively on sketches, which leaves groups of
-possible matches; those are then decided on the full sets.  Groups are joined up by their
-confirmed links.
+possible matches; those are then decided on the full sets.  Texts of nodes that stay large on
+every path are compared on full sets with the most central of them, and whatever those leave
+outside the main group with all.  Groups are joined up by their confirmed links.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ SKETCH, TREES = 64, 12
 NODE_TEXTS = 2_000
 # Minwise shingles that a text follows from a large node, and how often a path may branch.
 BRANCHES, DEPTH = 2, 6
-# Texts of a node that never gets small which are compared with every other text of it.
+# Central texts of a cluster that never gets small, which are compared with all of it first.
 PIVOTS = 64
+# Bytes of shingle sets that every worker holds at a time to compare a cluster's texts with.
+BLOCK_BYTES = 32 << 20
 # Sketch agreement from which a pair may be similar: 4.6 standard deviations below 0.75.
 POSSIBLE = 0.5
 FACTORS = np.random.default_rng(71).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
@@ -79,28 +82,21 @@ def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _choose_paths(texts: DataFrame) -> DataFrame:
-    """(node, doc_id) for all nodes small enough to compare that hold two texts or more."""
+def _choose_paths(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(node, doc_id) for all nodes small enough to compare that hold two texts or more, and
+    (first, doc_id) for those that no path makes small, first being a node's smallest doc_id."""
     members = texts.select(F.explode("roots").alias("node"), "doc_id")
     small = []
     for depth in range(DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("texts")).filter("texts > 1")
+        sizes = members.groupBy("node").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")).filter("texts > 1")
         sized = cut_lineage(members.join(sizes, "node"))
         small.append(sized.filter(F.col("texts") <= NODE_TEXTS).select("node", "doc_id"))
         large = sized.filter(F.col("texts") > NODE_TEXTS)
         if large.isEmpty():
-            break
+            return reduce(DataFrame.unionAll, small), None
         if depth < DEPTH:
             members = large.join(texts.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch").mapInArrow(_branch, "node long, doc_id long")
-        else:
-            # Texts that stay together on every path are alike: blocks of them, each with the same pivots.
-            blocks = F.ceil(F.col("texts") / (NODE_TEXTS // 2))
-            draw = F.pmod(F.xxhash64("doc_id", "node"), F.col("texts"))
-            own = F.array(F.pmod(F.xxhash64("node", "doc_id"), blocks))
-            every = F.sequence(F.lit(0).cast("long"), blocks - 1)
-            block = F.explode(F.when(draw < PIVOTS, every).otherwise(own)).alias("block")
-            small.append(large.select("node", "doc_id", block).select(F.xxhash64("node", "block").alias("node"), "doc_id"))
-    return reduce(DataFrame.unionAll, small)
+    return reduce(DataFrame.unionAll, small), large.select("first", "doc_id")
 
 
 def connected(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[list[int]]:
@@ -211,6 +207,82 @@ def components(links: DataFrame) -> DataFrame:
         )
 
 
+def _add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cluster, doc_id, shingles) for every text with words."""
+    for batch in batches:
+        for cluster, doc_id, shingles in zip(batch.column("cluster"), batch.column("doc_id"), shingle_sets(batch.column("text").to_pylist())):
+            if len(shingles):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([cluster.as_py()]), pa.array([doc_id.as_py()]), pa.array([shingles.tobytes()], pa.binary())], names=["cluster", "doc_id", "shingles"]
+                )
+
+
+def _links_with(every: DataFrame, some: DataFrame, percent: int) -> DataFrame | None:
+    """Links (a, b) between ``every`` text and ``some`` of its cluster: not all pairs, but enough to connect whatever is linked."""
+    spark = every.sparkSession
+    blocks = -(-(some.agg(F.sum(F.length("shingles"))).first()[0] or 0) // BLOCK_BYTES)
+    found = []
+    for number in range(blocks):
+        block = some.filter(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == number).toArrow().sort_by("cluster")
+        if not len(block):
+            continue
+        sizes = np.array([len(s) // 8 for s in block["shingles"].to_pylist()])
+        names, numbered = np.unique(np.frombuffer(b"".join(block["shingles"].to_pylist()), np.uint64), return_inverse=True)
+        shared = spark.sparkContext.broadcast((block["cluster"].to_numpy(), block["doc_id"].to_numpy(), sizes, names, numbered.astype(np.int32)))
+
+        def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            clusters, ids, sizes, names, numbered = shared.value
+            begins = np.append(0, np.cumsum(sizes))
+            mark, joined = np.zeros(len(names), bool), np.arange(len(ids))  # joined: texts of the block that this task has connected
+            for batch in batches:
+                links = []
+                for cluster, doc_id, shingles in zip(*(batch.column(name).to_pylist() for name in ("cluster", "doc_id", "shingles"))):
+                    first, last = np.searchsorted(clusters, [cluster, cluster + 1])
+                    if first == last:
+                        continue
+                    mine = np.frombuffer(shingles, np.uint64)
+                    places = np.minimum(np.searchsorted(names, mine), len(names) - 1)
+                    places = places[names[places] == mine]
+                    mark[places] = True
+                    common = np.add.reduceat(mark[numbered[begins[first] : begins[last]]], begins[first:last] - begins[first], dtype=np.int64)
+                    mark[places] = False
+                    hits = first + np.flatnonzero(100 * common >= percent * (len(mine) + sizes[first:last] - common))
+                    groups = np.unique(joined[hits])
+                    links += [(doc_id, other) for other in ids[groups].tolist() if other != doc_id]
+                    if len(groups) > 1:
+                        joined[np.isin(joined, groups)] = groups[0]
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
+
+        found.append(cut_lineage(every.mapInArrow(compare, "a long, b long")))
+        shared.destroy()
+    return reduce(DataFrame.unionAll, found) if found else None
+
+
+def _connect_large(rows: DataFrame, large: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """``found`` (as ``components`` returns it) joined up by all links among texts that share a large node.
+
+    Nodes with texts in common form a cluster.  Its central texts lie on the most large
+    nodes; they usually connect most of it.  A link is still unknown only if one of its
+    texts is outside the cluster's largest group, so those are compared with all.
+    """
+    clusters = components(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))).toDF("doc_id", "cluster")
+    texts = large.groupBy("doc_id").agg(F.count("*").alias("nodes")).join(clusters, "doc_id", "left")
+    texts = cut_lineage(texts.select("doc_id", "nodes", F.coalesce("cluster", "doc_id").alias("cluster")))
+    sets = cut_lineage(rows.join(texts, "doc_id").select("cluster", "doc_id", "text").mapInArrow(_add_shingles, "cluster long, doc_id long, shingles binary"))
+
+    def connect(found: DataFrame, some: DataFrame) -> DataFrame:
+        links = _links_with(sets, sets.join(some, "doc_id", "left_semi"), percent)
+        return found if links is None else components(found.unionAll(links))
+
+    central = texts.groupBy("cluster", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS))).agg(F.max_by("doc_id", "nodes").alias("doc_id"))
+    found = connect(found, central)
+    grouped = texts.join(found.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    largest = grouped.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outside = grouped.join(F.broadcast(largest), "cluster").filter("component != largest")  # clusters are large, hence few
+    return connect(found, cut_lineage(outside.select("doc_id")))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Every row of ``docs`` with its near-duplicate group: key, n_shingles, component_id, kept.
 
@@ -230,13 +302,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     # Equal sets are one class; only its smallest key takes part in the search.
     classes = signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     texts = signed.join(classes.filter("first is not null").withColumnRenamed("first", "doc_id"), ["digest", "doc_id"]).select("doc_id", "sketch", "roots")
-    nodes = _choose_paths(texts).join(texts.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch")
+    small, large = _choose_paths(texts)
+    nodes = small.join(texts.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch")
     groups = cut_lineage(nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_possible_groups, "group long, doc_id long").distinct())
     wanted = groups.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
     sets = rows.join(wanted, "doc_id").select("doc_id", "text", "groups").mapInArrow(_add_sets, "group long, doc_id long, shingles binary")
     links = sets.repartition("group").sortWithinPartitions("group").mapInArrow(_confirm(percent), "a long, b long")
 
-    found = classes.join(components(links), F.col("first") == F.col("a"), "left")
+    linked = components(links)
+    if large is not None:
+        linked = _connect_large(rows, large, linked, percent)
+    found = classes.join(linked, F.col("first") == F.col("a"), "left")
     found = found.select("digest", F.coalesce("b", "first").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "digest").join(found, "digest", "left").select(

@@ -79,6 +79,29 @@ def test_near_groups_equal_all_pairs(make_docs, monkeypatch, seed, node_texts):
     assert got == {d: (size, component, d == component) for d, (size, component) in brute_force(rows).items()}
 
 
+def test_copies_that_only_resemble_their_original_are_found(make_docs, monkeypatch):
+    # Made-up texts: two originals, and copies of them with three words changed that are not linked to each other.
+    monkeypatch.setattr(near_dedup, "NODE_TEXTS", 4)
+    monkeypatch.setattr(near_dedup, "DEPTH", 2)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 1)
+    draw, rows = random.Random(5), []
+    for original in range(2):
+        words = [f"w{original}-{i}" for i in range(120)]
+        rows.append((len(rows), " ".join(words)))
+        for copy in range(250):
+            changed = list(words)
+            for place in draw.sample(range(5, 115, 10), 3):
+                changed[place] = f"c{original}-{copy}-{place}"
+            rows.append((len(rows), " ".join(changed)))
+    # Two texts near a copy, but not near its original.
+    for copy in (7, 300):
+        changed = rows[copy][1].split()
+        changed[60:63] = ["other", f"made{copy}", "words"]
+        rows.append((len(rows), " ".join(changed)))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(make_docs(rows)).collect()}
+    assert got == brute_force(rows)
+
+
 def test_near_groups_of_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
