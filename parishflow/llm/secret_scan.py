@@ -32,12 +32,14 @@ CLASSES = [
     (re.compile(r"[A-Za-z_=/+-]+"), 4.1),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 ]
-# Candidates that are no secrets although they look random.
-ALLOWED = [
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
-    re.compile(r"(?i).*(example|placeholder|changeme|your[_-]|xxxx|1234567|abcdefg).*"),  # stand-ins in documentation
-    re.compile(r"[a-z]+([/_-][a-z]+)+/?"),  # paths and slugs of plain words
-]
+# Candidates may be several strings joined by these.
+SEPARATORS = "/=_-"
+SEPARATOR = re.compile(f"[{SEPARATORS}]")
+# What is no secret although it looks random: UUIDs, stand-ins in documentation with what is
+# joined to them without a separator, and paths and slugs of plain words.
+UUID = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])")
+STAND_IN = re.compile(r"example|placeholder|changeme|your[_-]|xxxx|1234567|abcdefg", re.IGNORECASE)
+PLAIN_WORDS = re.compile(r"[a-z]{1,%d}([/_-][a-z]{1,%d})+/?" % (WINDOW - 1, WINDOW - 1))
 # c * log2(c) for a character that a window holds c times.
 TERMS = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
 
@@ -59,11 +61,36 @@ def random_stretch(candidate: str, least: float, window: int = WINDOW) -> tuple[
     return None if first is None else (first, last)
 
 
+def _blank(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with spaces for ``spans``, which are sorted, and for the separators beside them."""
+    pieces, at = [], 0
+    for start, end in spans:
+        start, end = max(start, at), max(end, at)
+        while start > at and text[start - 1] in SEPARATORS:
+            start -= 1
+        while end < len(text) and text[end] in SEPARATORS:
+            end += 1
+        pieces += text[at:start], " " * (end - start)
+        at = end
+    return "".join([*pieces, text[at:]])
+
+
+def _stand_ins(candidate: str) -> list[tuple[int, int]]:
+    """The parts between separators that hold a stand-in."""
+    spans, at = [], 0
+    while match := STAND_IN.search(candidate, at):
+        start = max(at, *(candidate.rfind(s, at, match.start()) + 1 for s in SEPARATORS))
+        after = SEPARATOR.search(candidate, match.end())
+        at = after.start() if after else len(candidate)
+        spans.append((start, at))
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets of ``text`` by start, then kind; ends are exclusive.
 
     Known shapes are matched leftmost and without overlap per kind.  ``entropy`` spans are
-    random-looking strings that no known shape overlaps.
+    random-looking strings in what known shapes leave of the text.
     """
     spans = [
         (kind, *match.span())
@@ -71,16 +98,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    known = sorted(span[1:] for span in spans)
-    for match in CANDIDATE.finditer(text):
-        if any(allowed.fullmatch(match[0]) for allowed in ALLOWED):
-            continue
-        least = next(bits for pattern, bits in CLASSES if pattern.fullmatch(match[0]))
-        stretch = random_stretch(match[0], least) if least <= log2(WINDOW) else None
-        if stretch:
-            start, end = match.start() + stretch[0], match.start() + stretch[1]
-            if not any(a < end and start < b for a, b in known):
-                spans.append(("entropy", start, end))
+    for match in CANDIDATE.finditer(_blank(text, sorted(span[1:] for span in spans))):
+        rest = _blank(match[0], [found.span() for found in UUID.finditer(match[0])])
+        for part in CANDIDATE.finditer(_blank(rest, _stand_ins(rest))):
+            if PLAIN_WORDS.fullmatch(part[0]):
+                continue
+            least = next(bits for pattern, bits in CLASSES if pattern.fullmatch(part[0]))
+            stretch = random_stretch(part[0], least) if least <= log2(WINDOW) else None
+            if stretch:
+                begin = match.start() + part.start()
+                spans.append(("entropy", begin + stretch[0], begin + stretch[1]))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
