@@ -1,5 +1,6 @@
 """Hierarchical best-fit packing of tokenised documents into fixed-length sequences.
 
+Pieces are spread evenly, so that every partition has short ones to fill up the long.
 Every partition packs its own pieces best-fit and hands on nearly full bins as finished.
 Underfull bins become the items of the next round, spread over fewer partitions, until
 one partition has seen what is left.  A bin travels with its members (never more than a
@@ -131,7 +132,7 @@ def pack_sequences(pieces: DataFrame, capacity: int, nearly_full: float = 0.99,
         return run
 
     member = F.struct("doc_id", "piece", "start", "length", "ids_crc32", F.lit(0).cast("long").alias("offset"))
-    items = pieces.select(F.lit(0).cast("long").alias("sequence_id"), F.col("length").cast("int").alias("size"), F.array(member).alias("members"))
+    items = pieces.hint("rebalance").select(F.lit(0).cast("long").alias("sequence_id"), F.col("length").cast("int").alias("size"), F.array(member).alias("members"))
     finished, turn, tasks, left = [], 0, None, float("inf")
     while True:
         path = f"{folder}/round-{turn}"

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parishflow.llm.packing import best_fit, cut_pieces, pack_sequences
@@ -95,3 +96,13 @@ def test_packing_places_every_token_once(odd_docs, tokenizer_path, ids_of):
     assert sorted(r["start"] for r in whole)[0] == 0
     ids = np.array([*ids_of("many words without an end, " * 60_000), 0], "<u4")
     assert all(zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) == r["ids_crc32"] for r in whole)
+
+
+def test_short_pieces_fill_sequences_of_long_ones_from_other_partitions(spark):
+    # Made-up pieces: the first partitions hold only long ones, the others what would fill their sequences.
+    count = 13 * 1200
+    rows = spark.range(0, count, 1, 13).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 1200, 1100).otherwise(79).cast("long").alias("length"))
+    pieces = rows.select("doc_id", F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"), "length", F.lit(0).cast("long").alias("ids_crc32"))
+    packed = pack_sequences(pieces, 2048)
+    assert packed.count() == count
+    assert packed.select("sequence_id").distinct().count() <= 1.02 * 1200
