@@ -44,14 +44,30 @@ def _slices(text: str) -> Iterator[str]:
     return (text[i : i + CHUNK] for i in range(0, len(text), CHUNK))
 
 
+def language_quotas(rows: dict[str, int], sample_rows: int) -> dict[str, float]:
+    """Rows to learn from per language: all of the rare ones, and an equal number of the others."""
+    quotas, left = {}, float(sample_rows)
+    for number, name in enumerate(sorted(rows, key=rows.get)):
+        quotas[name] = min(rows[name], left / (len(rows) - number))
+        left -= quotas[name]
+    return quotas
+
+
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """A model of every language in ``lang``; None if no row has both a language and a text.
 
-    Learns from about ``sample_rows`` labelled rows at most, chosen by a hash of the text.
+    Learns from about ``sample_rows`` labelled rows at most, chosen in each language by a
+    hash of the text; the text with the least hash is always among them.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    sizes = {name: (rows, least) for name, rows, least in labelled.groupBy("lang").agg(F.count("*"), F.min(draw)).collect()}
+    if not sizes:
+        return None
+    quotas = language_quotas({name: rows for name, (rows, _) in sizes.items()}, sample_rows)
+    limits = [(name, max(least, int(quotas[name] / rows * (1 << 40)))) for name, (rows, least) in sizes.items()]
+    limits = docs.sparkSession.createDataFrame(limits, "lang string, most long")
+    sample = labelled.join(F.broadcast(limits), "lang").filter(draw <= F.col("most")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
