@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parishflow.llm import (
     decontaminate,
     exact_dedup,
+    fill_in_middle,
     language,
     near_dedup,
     packing,
@@ -109,3 +110,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = SHARDS) -> DataFrame:
     """The shard of every document, and the one it would have if a shard were appended."""
     return sharding.assign_shards(_table(spark, tables_dir, "documents"), shards)
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text rebuilt from it."""
+    texts = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return texts.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
