@@ -16,6 +16,7 @@ from parishflow.llm import (
     exact_dedup,
     fill_in_middle,
     language,
+    license_scan,
     near_dedup,
     packing,
     secret_scan,
@@ -121,3 +122,8 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return license_scan.summarise_licenses(license_scan.scan_licenses(_table(spark, tables_dir, "documents")))
