@@ -8,7 +8,8 @@ not count: "MPL 2.0" is that version, not also the family.
 
 from __future__ import annotations
 
-import string
+import json
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +20,26 @@ from parishflow.llm.license_rules import Rule, license_rules
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 # Words that the longest signature can cover.
 SPAN = 64
+RULE_MAP = "map<string, array<struct<label: string, pattern: string, priority: int, confidence: double, phrase: boolean>>>"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
-    """Runs of letters and digits, A-Z lower-cased; every character beyond ASCII counts as a letter."""
-    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.filter(F.split(lower, NO_WORD), lambda word: word != "")
+    """Runs of letters and digits in lower case; every character beyond ASCII counts as a letter."""
+    # The Kelvin sign is the only letter beyond ASCII whose lower case is an ASCII letter alone.
+    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\u212b"))
+    return F.array_remove(F.split(F.lower(plain), NO_WORD), "")
 
 
-def _rule_table(rules: list[Rule], phrases: dict[str, str]) -> tuple[list[str], Column]:
-    """The words that signatures begin with, and a map from each to its rules."""
-    by_word: dict[str, list[Column]] = {}
-
-    def add(word: str, label: str, pattern: str, priority: int, confidence: float, phrase: bool) -> None:
-        fields = {"label": label, "pattern": f"^(?:{pattern})(?= |$)", "priority": priority, "confidence": confidence, "phrase": phrase}
-        by_word.setdefault(word, []).append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
-
-    for rule in rules:
-        for word in rule.keywords:
-            add(word, rule.label, rule.pattern, rule.priority, rule.confidence, False)
-    for phrase, label in phrases.items():
-        add(phrase.split()[0], label, phrase, 0, 0.5, True)
-    return list(by_word), F.create_map(*(part for word, found in by_word.items() for part in (F.lit(word), F.array(*found))))
+def _rule_table(rules: list[Rule], phrases: dict[str, str]) -> dict[str, list[dict]]:
+    """The rules by the words that their matches can begin with."""
+    by_word: dict[str, list[dict]] = {}
+    every = [(asdict(rule), False) for rule in rules]
+    every += [(asdict(Rule(label, (phrase.split()[0],), phrase, 0, 0.5)), True) for phrase, label in phrases.items()]
+    for rule, phrase in every:
+        for word in rule["keywords"]:
+            by_word.setdefault(word, []).append(rule | {"pattern": f"^(?:{rule['pattern']})(?= |$)", "phrase": phrase})
+    return by_word
 
 
 def scan_licenses(
@@ -53,7 +51,8 @@ def scan_licenses(
     and phrase, which tells places of ``phrases``.  Those are always reported; other
     detections only if none of higher priority, or longer and of the same, covers them.  Null and empty texts have none.
     """
-    begins, table = _rule_table(license_rules() if rules is None else rules, phrases)
+    by_word = _rule_table(license_rules() if rules is None else rules, phrases)
+    table = F.from_json(F.lit(json.dumps(by_word)), RULE_MAP)
 
     def found_at(word: Column, place: Column) -> Column:
         ahead = F.array_join(F.slice("_words", place + 1, SPAN), " ")
@@ -65,7 +64,7 @@ def scan_licenses(
                 *(rule[name].alias(name) for name in ("label", "priority", "confidence", "phrase")),
             ),
         )
-        return F.when(word.isin(begins), matches)
+        return F.when(word.isin(list(by_word)), matches)
 
     def outside_others(found: Column, place: Column) -> Column:
         near = F.slice("_found", F.greatest(place - SPAN + 2, F.lit(1)), F.least(place + 1, F.lit(SPAN)))

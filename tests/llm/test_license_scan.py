@@ -46,7 +46,7 @@ def examples(tree, draw):
 
 def test_phrases_equal_a_plain_search(make_docs, odd_docs):
     draw = random.Random(5)
-    parts = ["MIT", "license", "License,", "apache", "cc", "by", "GNU", "general public", "gnu-general/public_license", "é", "İ", "\x7f", "2.0", "mit LICENSE"]
+    parts = ["MIT", "license", "License,", "apache", "cc", "by", "GNU", "general public", "gnu-general/public_license", "é", "İ", "\x7f", "\u212a", "M\u0130T", "2.0", "mit LICENSE"]
     docs = odd_docs.unionAll(make_docs([(100 + i, draw.choice([" ", "\n", "-"]).join(draw.choices(parts, k=draw.randint(0, 30)))) for i in range(300)]))
     texts = {(r["doc_id"], r["text"]) for r in docs.collect()}
     expected = set()
