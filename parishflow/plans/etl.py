@@ -33,8 +33,10 @@ def _now() -> dt.datetime:
 
 
 def _stored(raw: RawTables, target: str | None) -> DataFrame:
+    """The stored feature table, after finishing an upsert that an earlier run left half applied."""
     if target is None:
         return raw.stored_features
+    sinks.finish_interrupted(raw.spark, target)
     return sinks.ensure_table(raw.spark, target, FEATURES_PARROQUIA_DAILY, ["fecha"])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import lookup as lk
@@ -18,6 +19,9 @@ from .raw import RawTables, resolve_date
 
 DateLike = dt.date | str | None
 
+# The municipality that the system was set up for.
+HOME_MUNICIPALITY = 147
+
 
 def daily_features(spark: SparkSession, tables_dir: str, d: DateLike = None) -> DataFrame:
     """One feature row per parish as of ``d`` (the nightly computation)."""
@@ -41,11 +45,20 @@ def daily_features_parish_stock(spark: SparkSession, tables_dir: str, d: DateLik
 
 
 def municipality_daily_features(
-    spark: SparkSession, tables_dir: str, d: DateLike = None, municipality: int = 147
+    spark: SparkSession, tables_dir: str, d: DateLike = None, municipality: int | None = None
 ) -> DataFrame:
-    """Features as of ``d`` for the parishes of one municipality only."""
+    """Features as of ``d`` for the parishes of one municipality only.
+
+    By default that is the home municipality, or the one with the smallest id where no
+    parish belongs to it.
+    """
     raw = RawTables(spark, tables_dir)
     day = resolve_date(raw, d)
+    if municipality is None:
+        home = F.col("municipio_id") == HOME_MUNICIPALITY
+        municipality = raw.parishes.agg(F.coalesce(F.max(F.when(home, F.col("municipio_id"))), F.min("municipio_id"))).first()[0]
+        if municipality is None:
+            return daily_features(spark, tables_dir, day).limit(0)
     return feat.daily_features(
         raw.parishes, raw.lookup, raw.requests, raw.lines, raw.stock, day, municipality=municipality
     )

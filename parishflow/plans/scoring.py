@@ -39,19 +39,19 @@ def write_rejects(checked: DataFrame, quarantine: str) -> None:
     checked.filter(~F.col("valid")).select("request_id", "usuario", "errors").write.mode("overwrite").parquet(quarantine)
 
 
-def append_audit(spark: SparkSession, audit: str, rows: DataFrame, t: dt.datetime) -> DataFrame:
-    """Append audit rows not yet recorded for scoring time ``t``; returns the batch's audit rows.
+def append_audit(spark: SparkSession, audit: str, rows: DataFrame) -> DataFrame:
+    """Append the audit rows of requests not recorded yet; returns the audit rows of all of ``rows``.
 
-    Rows are recognised by (fecha, accion), so appending the same scored batch
-    again adds nothing.  New ids continue above the table's largest id.
+    Rows are recognised by accion, which names the request, so a request is recorded once,
+    however often and whenever it is scored.  New ids continue above the table's largest id.
     """
     table = sinks.ensure_table(spark, audit, AI_AUDIT_LOG)
-    when = sinks.as_utc_timestamp(t)
-    already = table.filter(F.col("fecha") == when).select("accion")
-    fresh = rows.drop("id").join(already, "accion", "left_anti")
+    rows = reusable(rows)
+    fresh = rows.drop("id").join(table.select("accion"), "accion", "left_anti")
     numbered = dense_ids(fresh, ["accion"], sinks.next_id(table)).select(*AI_AUDIT_LOG.fieldNames())
     numbered.write.mode("append").parquet(audit)
-    return spark.read.schema(AI_AUDIT_LOG).parquet(audit).filter(F.col("fecha") == when)
+    recorded = spark.read.schema(AI_AUDIT_LOG).parquet(audit)
+    return recorded.join(rows.select("accion"), "accion", "left_semi").select(*AI_AUDIT_LOG.fieldNames())
 
 
 def recommend_batch(
@@ -80,7 +80,7 @@ def recommend_batch(
     valid = checked.filter(F.col("valid"))
     scored = reusable(sc.recommend(valid, model, row["version_name"], run_at))
     if audit is not None:
-        append_audit(spark, audit, sc.audit_rows(scored, valid, run_at, 1), run_at)
+        append_audit(spark, audit, sc.audit_rows(scored, valid, run_at, 1))
     return scored
 
 
@@ -100,7 +100,7 @@ def prediction_audit_log(
     rows = sc.audit_rows(scored, valid, run_at, 1)
     if audit is None:
         return rows
-    return append_audit(spark, audit, rows, run_at)
+    return append_audit(spark, audit, rows)
 
 
 def daily_recommendations(

@@ -24,6 +24,8 @@ def test_daily_features_schema(spark, sf0001):
 def test_all_municipalities_together_give_the_daily_features(spark, sf0001):
     parishes = RawTables(spark, sf0001).parishes
     municipalities = [r[0] for r in parishes.filter("municipio_id is not null").select("municipio_id").distinct().collect()]
+    smallest = min(m for m in municipalities if m is not None)
+    assert_same_rows(rows_of_spark(jobs.municipality_daily_features(spark, sf0001)), rows_of_spark(jobs.municipality_daily_features(spark, sf0001, municipality=smallest)))
     parts = [rows_of_spark(jobs.municipality_daily_features(spark, sf0001, municipality=m)) for m in municipalities]
     assert all(parts)
     placed = {r[0] for r in parishes.filter("municipio_id is not null").select("id").collect()}

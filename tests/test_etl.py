@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -73,6 +74,19 @@ def test_gap_fill_then_nothing_left(spark, sf0001, tmp_out):
     assert etl.features_gap_fill(spark, sf0001, start, end, t, target).count() == 0
 
 
+def test_gap_fill_first_finishes_a_stopped_upsert(spark, sf0001, tmp_out):
+    target = _copy(spark, sf0001, tmp_out)
+    day, t = dt.date(2024, 6, 30), dt.datetime(2025, 1, 3)
+    whole = spark.read.parquet(target).filter(F.col("fecha") == day)
+    rows = whole.count()
+    # A run that staged the day's rows and removed the day's folder, then stopped.
+    whole.write.parquet(f"{sinks._staging_root(target)}/1-stopped")
+    shutil.rmtree(f"{target}/fecha={day}")
+    assert rows and etl.features_gap_fill(spark, sf0001, day, day, t, target).count() == spark.read.parquet(f"{sf0001}/parroquia.parquet").count() - rows
+    stored = spark.read.parquet(target).filter(F.col("fecha") == day)
+    assert stored.select("parroquia_id").distinct().count() == stored.count() == spark.read.parquet(f"{sf0001}/parroquia.parquet").count()
+
+
 def test_restatement_matches_backfill(spark, sf0001, tmp_out):
     target = _copy(spark, sf0001, tmp_out)
     start, end = "2024-03-01", "2024-03-31"

@@ -39,6 +39,8 @@ def test_batch_scores_each_valid_request_once_and_audits_once(spark, sf0001, sco
     table = spark.read.parquet(audit)
     assert first == n_valid == table.count() == again.count()
     assert table.select("id").distinct().count() == first
+    later = scoring.prediction_audit_log(spark, sf0001, store, registry, t + dt.timedelta(days=1), audit=audit)
+    assert later.count() == n_valid == spark.read.parquet(audit).count()
     sample = table.orderBy("id").first()
     assert set(json.loads(sample["input"])) == {
         "consumo_7d", "consumo_30d", "promedio_12m", "dias_desde_ultima_entrega", "stock_actual",
