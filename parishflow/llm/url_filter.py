@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parishflow.llm.shingles import mix
 from parishflow.session import cut_lineage
@@ -48,10 +49,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def rule_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Keys of all rules that could fit a URL, longest first: every parent domain with every path beginning."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def rule_keys(host: Column, path: Column, label_counts: list[int], path_lengths: list[int]) -> Column:
+    """Keys of all rules that could fit a URL, longest first: parent domains with as many labels
+    as some rule has, each with every path beginning."""
+    labels = F.size(F.split(host, r"\."))
+    domains = F.array_compact(F.array(*(F.when(labels >= n, F.substring_index(host, ".", -n)) for n in label_counts)))
     begins = F.transform(
         F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length(path)), lambda n: F.substring(path, F.lit(1), n)
     )
@@ -135,10 +137,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
     A null URL, or one without ``://``, has an empty host and path.
     """
     spark = pages.sparkSession
+    counts = sorted({len(rule.host.split(".")) for rule in rules}) or [1]
     lengths = sorted({len(rule.path) for rule in rules}) or [0]
+    keys = rule_keys(F.col("host"), F.col("path"), counts, lengths)
     located = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    keyed = located.withColumn("keys", rule_keys(F.col("host"), F.col("path"), lengths))
-    universe = keyed.select(F.explode("keys").alias("key")).select(F.xxhash64("key").alias("hash"))
+    universe = located.select(F.explode(keys).alias("key")).select(F.xxhash64("key").alias("hash"))
 
     def cascade(verdict: str) -> list[Level]:
         listed = spark.createDataFrame([(r.host + r.path,) for r in rules if r.verdict == verdict], "key string")
@@ -146,11 +149,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
 
     shared = spark.sparkContext.broadcast((cascade("block"), cascade("allow")))
 
-    @F.arrow_udf("int")
-    def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Twice the place of the first fitting key, plus 1 if it blocks; null if none fits."""
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``found``: twice the place of the first fitting key, plus 1 if it blocks; null if none fits."""
         block, allow = shared.value
-        for keys in batches:
+        for batch in batches:
+            keys = batch.column("found")
             hashes = keys.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             blocked = is_listed(hashes, block)
             fits = blocked | is_listed(hashes, allow)
@@ -159,11 +162,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", key: str =
             hits = np.flatnonzero(fits)
             at = np.searchsorted(hits, begins)  # first fitting key at or after the row's first
             first = np.append(hits, len(hashes))[at]
-            found = first < ends
-            yield pa.array(2 * (first - begins) + np.append(blocked, False)[first], pa.int32(), mask=~found)
-
-    hashes = F.transform("keys", lambda k: F.xxhash64(k))
-    return keyed.withColumn("found", decide(hashes)).select(
-        key, "host", "path", F.get("keys", F.shiftright("found", 1)).alias("rule"),
+            places = pa.array(2 * (first - begins) + np.append(blocked, False)[first], pa.int32(), mask=first >= ends)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], places], names=batch.schema.names)
+
+    # A table function, as the optimiser could merge the keys' expressions into a column function.
+    hashed = located.withColumn("found", F.transform(keys, lambda k: F.xxhash64(k)))
+    judged = hashed.mapInArrow(decide, T.StructType([*located.schema.fields, T.StructField("found", T.IntegerType())]))
+    return judged.select(
+        key, "host", "path", F.when(F.col("found").isNotNull(), F.get(keys, F.shiftright("found", 1))).alias("rule"),
         F.when(F.col("found") % 2 == 1, "block").otherwise("allow").alias("verdict"),
     )
