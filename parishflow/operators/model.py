@@ -1,13 +1,11 @@
 """The class-balanced decision tree: training, its node table, saving, loading and scoring.
 
-Training uses MLlib's ``DecisionTreeClassifier`` (Gini impurity, depth ≤ 6,
-balanced instance weights): executors build split histograms and only those
-and the tree reach the driver.  MLlib cannot refuse to split nodes holding
-fewer than ``min_split`` rows, so the tree is grown with MLlib's smallest node
-size and such nodes are collapsed into leaves afterwards, in the node table.
+Trees are grown over the cluster (``tree_growth``): Gini impurity, depth ≤ 6, balanced
+class weights, and no split of nodes under ``min_split`` rows.
 
 The node table — one row per node with split feature, threshold, impurity,
-row count, weighted class counts and predicted class — is the model as data.
+row count, weighted class counts and predicted class — is the model as data, and
+all that is saved of it besides the label dictionary and feature order.
 Scoring turns it into one nested ``CASE`` expression over the nine feature
 columns, evaluated inside Spark's generated code: no vector assembly, no
 Python, no shuffle.  A tree of depth 6 has at most 127 nodes, so building the
@@ -19,14 +17,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import reusable
 from ..sources.schemas import FEATURE_COLUMNS
+from .tree_growth import GrowingTree, grow_trees
 
 NODE_SCHEMA = T.StructType(
     [
@@ -60,8 +57,6 @@ META_SCHEMA = T.StructType(
 class TreeParams:
     max_depth: int = 6
     min_split: int = 4
-    max_bins: int = 256
-    seed: int = 42
 
 
 def model_inputs(df: DataFrame, features: list[str] = FEATURE_COLUMNS) -> list[Column]:
@@ -69,82 +64,45 @@ def model_inputs(df: DataFrame, features: list[str] = FEATURE_COLUMNS) -> list[C
     return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]
 
 
-def fit_tree(
-    train: DataFrame, label_col: str, weight_col: str, params: TreeParams, features: list[str] = FEATURE_COLUMNS
-) -> PipelineModel:
-    """Fit assembler → alphabetical label index → weighted Gini tree on ``train``."""
-    rows = train.select(*model_inputs(train, features), F.col(label_col), F.col(weight_col).cast("double"))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(features), outputCol="_features"),
-            StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc"),
-            DecisionTreeClassifier(
-                featuresCol="_features",
-                labelCol="_label",
-                weightCol=weight_col,
-                impurity="gini",
-                maxDepth=params.max_depth,
-                maxBins=params.max_bins,
-                minInstancesPerNode=1,
-                seed=params.seed,
-            ),
-        ]
-    )
-    return pipeline.fit(rows)
+def train_tree(
+    train: DataFrame, label_col: str, version: str, params: TreeParams, features: list[str] = FEATURE_COLUMNS
+) -> TreeModel:
+    """A class-balanced Gini tree learnt from ``train``, with the labels present there in alphabetical order."""
+    labels = sorted(r[0] for r in train.select(label_col).distinct().collect())
+    number = F.array_position(F.array(*map(F.lit, labels)), F.col(label_col)) - 1
+    rows = reusable(train.select(F.lit(0).alias("first"), number.alias("label"), *model_inputs(train, features)))
+    grown = grow_trees(rows, 1, len(labels), features, params.max_depth, params.min_split)[0]
+    return TreeModel(version, labels, list(features), node_rows(grown, labels, features), params.max_depth, params.min_split)
+
+
+def node_rows(tree: GrowingTree, labels: list[str], features: list[str]) -> list[dict]:
+    """The node table of a grown tree; the root is node 0 and children follow their parents."""
+    rows = []
+    for number, counts in enumerate(tree.counts):
+        is_leaf = tree.feature[number] < 0
+        stats = [float(s) for s in counts * tree.weights]
+        rows.append(
+            {
+                "id": number,
+                "depth": tree.depth[number],
+                "is_leaf": is_leaf,
+                "feature": None if is_leaf else features[tree.feature[number]],
+                "threshold": None if is_leaf else tree.threshold[number],
+                "left_child": None if is_leaf else tree.left[number],
+                "right_child": None if is_leaf else tree.left[number] + 1,
+                "impurity": _gini(stats),
+                "row_count": int(counts.sum()),
+                "weighted_count": sum(stats),
+                "class_weights": stats,
+                "prediction": labels[stats.index(max(stats))],
+            }
+        )
+    return rows
 
 
 def _gini(stats: list[float]) -> float:
     total = sum(stats)
-    if total <= 0:
-        return 0.0
-    return 1.0 - sum((s / total) ** 2 for s in stats)
-
-
-def nodes_from_tree_data(
-    raw_nodes: list[dict], labels: list[str], features: list[str], min_split: int
-) -> list[dict]:
-    """Node table rows from MLlib's stored node data, collapsing nodes under ``min_split`` rows.
-
-    Nodes are renumbered breadth-first from the root (0).
-    """
-    by_id = {n["id"]: n for n in raw_nodes}
-    children = {n["leftChild"] for n in raw_nodes} | {n["rightChild"] for n in raw_nodes}
-    root = next(n["id"] for n in raw_nodes if n["id"] not in children)
-    out: list[dict] = []
-    queue = [(root, 0)]
-    index: dict[int, int] = {}
-    while queue:
-        node_id, depth = queue.pop(0)
-        node = by_id[node_id]
-        index[node_id] = len(out)
-        stats = [float(s) for s in node["impurityStats"]]
-        has_children = node["leftChild"] >= 0 and node["rightChild"] >= 0
-        is_leaf = (not has_children) or node["rawCount"] < min_split
-        best = max(range(len(stats)), key=lambda i: (stats[i], -i)) if stats else 0
-        row = {
-            "id": len(out),
-            "depth": depth,
-            "is_leaf": is_leaf,
-            "feature": None if is_leaf else features[node["split"]["featureIndex"]],
-            "threshold": None if is_leaf else float(node["split"]["leftCategoriesOrThreshold"][0]),
-            "left_child": None,
-            "right_child": None,
-            "impurity": _gini(stats),
-            "row_count": int(node["rawCount"]),
-            "weighted_count": float(sum(stats)),
-            "class_weights": stats,
-            "prediction": labels[best],
-            "_src": (node["leftChild"], node["rightChild"]) if not is_leaf else None,
-        }
-        out.append(row)
-        if not is_leaf:
-            queue.append((node["leftChild"], depth + 1))
-            queue.append((node["rightChild"], depth + 1))
-    for row in out:
-        src = row.pop("_src")
-        if src is not None:
-            row["left_child"], row["right_child"] = index[src[0]], index[src[1]]
-    return out
+    return 1.0 - sum((s / total) ** 2 for s in stats) if total > 0 else 0.0
 
 
 @dataclass
@@ -208,27 +166,6 @@ class TreeModel:
         return json.dumps(self.labels)
 
 
-def tree_from_pipeline(
-    spark: SparkSession,
-    pipeline_path: str,
-    version: str,
-    params: TreeParams,
-    features: list[str] = FEATURE_COLUMNS,
-    fitted: PipelineModel | None = None,
-) -> TreeModel:
-    """Read a saved pipeline's tree stage (its node data) into a :class:`TreeModel`.
-
-    ``fitted`` is the same pipeline still in memory, which spares loading it back.
-    """
-    model = fitted or PipelineModel.load(pipeline_path)
-    labels = list(model.stages[1].labels)
-    tree_stage = model.stages[2]
-    data_path = f"{pipeline_path}/stages/2_{tree_stage.uid}/data"
-    raw = [r.asDict(recursive=True) for r in spark.read.parquet(data_path).collect()]
-    nodes = nodes_from_tree_data(raw, labels, list(features), params.min_split)
-    return TreeModel(version, labels, list(features), nodes, params.max_depth, params.min_split)
-
-
 def save_tree(spark: SparkSession, model: TreeModel, path: str) -> None:
     """Write the node table and the label dictionary / feature order; never overwrites."""
     model.node_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/nodes")

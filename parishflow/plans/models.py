@@ -1,8 +1,8 @@
 """Model jobs: train, retrain and register, inspect, evaluate and score with saved versions.
 
 A model store is a folder holding one sub-folder per saved version
-(``<store>/<ruta_modelo>``) with the fitted MLlib pipeline, the node table,
-the label dictionary and feature order, and the training reports.  The
+(``<store>/<ruta_modelo>``) with the node table, the label dictionary and
+feature order, and the training reports.  The
 registry is a table of versions; the active version is its newest row.
 """
 
@@ -38,19 +38,11 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
-def _weighted(train: DataFrame) -> DataFrame:
-    weights = lb.class_weights(train).select("etiqueta", F.col("weight"))
-    return train.join(F.broadcast(weights), "etiqueta", "left")
-
-
 def _fit_and_save(
     spark: SparkSession, train: DataFrame, store: str, folder: str, version: str, params: md.TreeParams
 ) -> md.TreeModel:
-    path = rg.model_path(store, folder)
-    pipeline = md.fit_tree(_weighted(train), "etiqueta", "weight", params)
-    pipeline.write().save(f"{path}/pipeline")
-    tree = md.tree_from_pipeline(spark, f"{path}/pipeline", version, params, fitted=pipeline)
-    md.save_tree(spark, tree, path)
+    tree = md.train_tree(train, "etiqueta", version, params)
+    md.save_tree(spark, tree, rg.model_path(store, folder))
     return tree
 
 
@@ -74,7 +66,7 @@ def train_cart_model(
 ) -> DataFrame:
     """Train the balanced tree on a stratified split of the labelled view and save it.
 
-    Saves the model (pipeline, node table, labels, feature order), the holdout
+    Saves the model (node table, labels, feature order), the holdout
     confusion matrix and report and the feature importances under
     ``<model_store>/<version>``; appends the version to ``registry`` when given.
     Returns the holdout report.

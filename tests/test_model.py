@@ -1,11 +1,10 @@
-"""The tree: limits, probabilities, a learnable rule, save/load and agreement with MLlib's own scoring."""
+"""The tree: limits, probabilities, a learnable rule, saving and loading."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from parishflow.operators import model as md
@@ -25,49 +24,20 @@ def _synthetic(spark, n=600):
     for c in FEATURE_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("double"))
-    return df.withColumn("weight", F.lit(1.0))
+    return df
 
 
-def test_separable_rule_is_learnt_and_nodes_score_like_mllib(spark, tmp_out):
+def test_separable_rule_is_learnt(spark):
     df = _synthetic(spark)
-    params = md.TreeParams(min_split=2)
-    pipeline = md.fit_tree(df, "etiqueta", "weight", params)
-    path = f"{tmp_out}/m"
-    pipeline.write().save(f"{path}/pipeline")
-    tree = md.tree_from_pipeline(spark, f"{path}/pipeline", "v1", params)
+    tree = md.train_tree(df, "etiqueta", "v1", md.TreeParams(min_split=2))
     assert max(n["depth"] for n in tree.nodes) <= 6
-    ours = tree.score(df, keep=["k", "etiqueta"]).select("k", "etiqueta", "prediction", "probabilities")
-    assert ours.filter(F.col("prediction") != F.col("etiqueta")).count() == 0
-    sums = ours.select(F.aggregate(F.map_values("probabilities"), F.lit(0.0), lambda a, x: a + x).alias("s"))
+    scored = tree.score(df, keep=["k", "etiqueta"]).select("k", "etiqueta", "prediction", "probabilities")
+    assert scored.filter(F.col("prediction") != F.col("etiqueta")).count() == 0
+    sums = scored.select(F.aggregate(F.map_values("probabilities"), F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert sums.filter(F.abs(F.col("s") - 1) > 1e-9).count() == 0
-    inputs = df.select("k", *md.model_inputs(df))
-    theirs = pipeline.transform(inputs.withColumn("etiqueta", F.lit("normal")).withColumn("weight", F.lit(1.0)))
-    labels = pipeline.stages[1].labels
-    theirs = theirs.select(
-        "k", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1).alias("mllib"),
-        vector_to_array("probability").alias("p"),
-    )
-    joined = ours.join(theirs, "k")
-    assert joined.filter(F.col("prediction") != F.col("mllib")).count() == 0
-    for r in joined.limit(50).collect():
-        assert [r["probabilities"][x] for x in labels] == pytest.approx(list(r["p"]))
-
-
-def test_min_split_collapses_small_nodes():
-    raw = [
-        {"id": 0, "leftChild": 1, "rightChild": 2, "impurityStats": [3.0, 3.0], "rawCount": 6,
-         "split": {"featureIndex": 0, "leftCategoriesOrThreshold": [0.5], "numCategories": -1}},
-        {"id": 1, "leftChild": 3, "rightChild": 4, "impurityStats": [2.0, 1.0], "rawCount": 3,
-         "split": {"featureIndex": 1, "leftCategoriesOrThreshold": [1.5], "numCategories": -1}},
-        {"id": 2, "leftChild": -1, "rightChild": -1, "impurityStats": [1.0, 2.0], "rawCount": 3, "split": None},
-        {"id": 3, "leftChild": -1, "rightChild": -1, "impurityStats": [2.0, 0.0], "rawCount": 2, "split": None},
-        {"id": 4, "leftChild": -1, "rightChild": -1, "impurityStats": [0.0, 1.0], "rawCount": 1, "split": None},
-    ]
-    nodes = md.nodes_from_tree_data(raw, ["a", "b"], ["x", "y"], min_split=4)
-    assert len(nodes) == 3
-    assert nodes[1]["is_leaf"] and nodes[1]["prediction"] == "a" and nodes[1]["row_count"] == 3
-    assert not nodes[0]["is_leaf"] and nodes[0]["feature"] == "x" and nodes[0]["threshold"] == 0.5
-    assert len(md.nodes_from_tree_data(raw, ["a", "b"], ["x", "y"], min_split=2)) == 5
+    root = tree.nodes[0]
+    assert root["row_count"] == 600 and root["class_weights"] == pytest.approx([200.0] * 3)
+    assert all(n["is_leaf"] or n["row_count"] >= 30 for n in md.train_tree(df, "etiqueta", "v1", md.TreeParams(min_split=30)).nodes)
 
 
 def test_train_save_reload_and_register(spark, sf0001, tmp_out):
