@@ -104,3 +104,21 @@ def summary_metrics(confusion: DataFrame) -> DataFrame:
         F.max(F.when(F.col("clase") == "weighted avg", F.col("f1"))).alias("f1"),
         F.max(F.when(F.col("clase") == "accuracy", F.col("support"))).cast("bigint").alias("n"),
     )
+
+
+def monthly_metrics(confusion: DataFrame) -> DataFrame:
+    """Per ``mes`` of (mes, actual, predicted, n): prueba (rows), accuracy and support-weighted f1."""
+    sides = F.array(
+        F.struct(F.col("actual").alias("clase"), F.col("n").alias("support"), F.lit(0).cast("long").alias("told")),
+        F.struct(F.col("predicted").alias("clase"), F.lit(0).cast("long").alias("support"), F.col("n").alias("told")),
+    )
+    hit = F.when((F.col("actual") == F.col("predicted")) & (F.col("support") > 0), F.col("support")).otherwise(F.lit(0))
+    labels = confusion.select("mes", "actual", "predicted", F.inline(sides)).groupBy("mes", "clase").agg(
+        F.sum("support").alias("support"), F.sum("told").alias("told"), F.sum(hit).alias("hits")
+    )
+    total = F.sum("support")
+    return labels.groupBy("mes").agg(
+        total.cast("long").alias("prueba"),
+        (F.sum("hits") / total).alias("accuracy"),
+        (F.sum(2 * F.col("hits") * F.col("support") / (F.col("support") + F.col("told"))) / total).alias("f1"),
+    )

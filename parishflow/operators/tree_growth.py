@@ -39,9 +39,14 @@ CORNER_LABELS = 8
 
 @dataclass
 class GrowingTree:
-    """Nodes as parallel lists; node 0 is the root.  ``counts`` are rows per label, unweighted."""
+    """Nodes as parallel lists; node 0 is the root.  ``counts`` are rows per label, unweighted.
+
+    ``only`` restricts splits to one feature; those that gain no more than ``least_gain`` are left out.
+    """
 
     weights: np.ndarray
+    only: int | None = None
+    least_gain: float = LEAST_GAIN
     feature: list[int] = field(default_factory=lambda: [-1])
     threshold: list[float] = field(default_factory=lambda: [0.0])
     left: list[int] = field(default_factory=lambda: [0])
@@ -120,6 +125,11 @@ def _inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select(F.col("first").cast("long"), F.col("label").cast("long"), *[F.col(f).cast("double") for f in features])
 
 
+def _range_keys(node: np.ndarray, feature: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """One number for every node, feature and value range."""
+    return (node << 12 | feature) << 64 - RANGE_BITS | cell + (1 << 63 - RANGE_BITS)
+
+
 CELLS = ["node", "feature", "cell", "first", "label"]
 
 
@@ -127,14 +137,13 @@ def _count(rows: DataFrame, shapes: list[tuple[GrowingTree, int, dict[int, int]]
     """Rows per node, feature, cell, first tree and label.
 
     ``shapes`` holds trees that differ so far, each with the last tree of that shape and the
-    numbers of its open nodes.  Cells are value ranges, or single values of the ranges in
-    ``wanted`` (sorted triples of node, feature and range).
+    numbers of its open nodes.  Cells are value ranges, or single values of the ranges whose
+    keys are in ``wanted``.
     """
     shared = rows.sparkSession.sparkContext.broadcast((shapes, wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, wanted = shared.value
-        known = None if wanted is None else {tuple(row) for row in wanted.tolist()}
         for first, label, values in _chunks(batches):
             bits = ordered_bits(values)
             for tree, last, open_nodes in shapes:
@@ -143,17 +152,14 @@ def _count(rows: DataFrame, shapes: list[tuple[GrowingTree, int, dict[int, int]]
                 mine = np.flatnonzero(first <= last)
                 node = numbers[tree.leaves(values[:, mine])]
                 mine, node = mine[node >= 0], node[node >= 0]
-                for feature in range(len(values)):
-                    cell = bits[feature, mine] >> RANGE_BITS
-                    kept = slice(None)
-                    if known is not None:
-                        pairs, back = np.unique(np.stack([node, cell]), axis=1, return_inverse=True)
-                        inside = np.array([(n, feature, c) in known for n, c in pairs.T.tolist()], bool)
-                        kept = np.flatnonzero(inside[back.ravel()]) if len(inside) else np.zeros(0, np.int64)
-                        cell = bits[feature, mine]
-                    columns = [node[kept], np.full(len(node[kept]), feature), cell[kept], first[mine][kept], label[mine][kept]]
-                    table = pa.table([pa.array(c, pa.int64()) for c in columns], names=CELLS)
-                    yield from _tally(table)
+                feature = np.repeat(np.arange(len(values)), len(mine))
+                mine, node, cell = np.tile(mine, len(values)), np.tile(node, len(values)), bits[:, mine].ravel()
+                if wanted is None:
+                    cell = cell >> RANGE_BITS
+                else:
+                    kept = np.isin(_range_keys(node, feature, cell >> RANGE_BITS), wanted)
+                    mine, node, feature, cell = mine[kept], node[kept], feature[kept], cell[kept]
+                yield from _tally(pa.table([node, feature, cell, first[mine], label[mine]], names=CELLS))
 
     counted = rows.mapInArrow(run, ", ".join(f"{name} long" for name in [*CELLS, "n"]))
     return counted.groupBy(*CELLS).agg(F.sum("n").alias("n"))
@@ -162,15 +168,18 @@ def _count(rows: DataFrame, shapes: list[tuple[GrowingTree, int, dict[int, int]]
 def _cumulative(table: pa.Table, labels: int, trees: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(tree, feature, cell, rows per label) of one node for each of ``trees``, cells in order, those without rows left out."""
     feature, cell, first, label, n = (table[name].to_numpy() for name in (*CELLS[1:], "n"))
-    cells, place = np.unique(np.stack([feature, cell]), axis=1, return_inverse=True)
+    order = np.lexsort((cell, feature))
+    feature, cell, first, label, n = (column[order] for column in (feature, cell, first, label, n))
+    new_cell = np.append(True, (np.diff(feature) != 0) | (np.diff(cell) != 0))
+    place, feature, cell = np.cumsum(new_cell) - 1, feature[new_cell], cell[new_cell]
     order, begin = np.argsort(first, kind="stable"), 0
-    counts, place = np.zeros((cells.shape[1], labels), np.int64), place.ravel()
+    counts = np.zeros((len(cell), labels), np.int64)
     for tree in sorted(trees):
         end = np.searchsorted(first[order], tree, side="right")
         new, begin = order[begin:end], end
         np.add.at(counts, (place[new], label[new]), n[new])
         full = counts.any(axis=1)
-        yield tree, cells[0, full], cells[1, full], counts[full]
+        yield tree, feature[full], cell[full], counts[full]
 
 
 def _before(feature: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -179,15 +188,15 @@ def _before(feature: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums - sums[np.searchsorted(feature, feature)]
 
 
-def promising_ranges(feature: np.ndarray, counts: np.ndarray, total: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def promising_ranges(feature: np.ndarray, counts: np.ndarray, total: np.ndarray, tree: GrowingTree) -> np.ndarray:
     """The ranges of a node that may hold its best cut."""
-    before = _before(feature, counts)
-    best = gains(before + counts, total, weights).max()
     if len(total) > CORNER_LABELS:
         return np.arange(len(feature))
+    before, weights = _before(feature, counts), tree.weights
+    best = gains(before + counts, total, weights).max(initial=-1)
     corners = np.array(list(product((0, 1), repeat=len(total))))
     bounds = np.max([gains(before + counts * corner, total, weights) for corner in corners], axis=0)
-    return np.flatnonzero((bounds >= best - LEAST_GAIN) & (bounds > LEAST_GAIN))
+    return np.flatnonzero((bounds >= best - LEAST_GAIN) & (bounds > tree.least_gain))
 
 
 def _per_node(counted: DataFrame, decide: Callable[[int, pa.Table], list[tuple]], schema: str) -> list:
@@ -211,16 +220,19 @@ def _best_splits(rows: DataFrame, trees: list[GrowingTree], open_nodes: dict[int
         numbers = {}
         for node in sorted({node for tree in group for node in open_nodes[tree]}):
             numbers[node] = len(members)
-            members.append(({tree: (trees[tree].counts[node], trees[tree].weights) for tree in group if node in open_nodes[tree]}, node))
+            members.append(([tree for tree in group if node in open_nodes[tree]], node))
         shapes.append((trees[group[0]], max(group), numbers))
     labels = len(trees[0].weights)
 
     def ranges(node: int, table: pa.Table) -> list[tuple]:
         """Promising ranges with what lies before them, each with the next range, whose least value bounds the last cut."""
-        found, (users, _) = [], members[node]
-        for tree, feature, cell, counts in _cumulative(table, labels, list(users)):
+        found, (users, at) = [], members[node]
+        for tree, feature, cell, counts in _cumulative(table, labels, users):
+            if trees[tree].only is not None:
+                mine = feature == trees[tree].only
+                feature, cell, counts = feature[mine], cell[mine], counts[mine]
             before = _before(feature, counts)
-            for i in promising_ranges(feature, counts, *users[tree]):
+            for i in promising_ranges(feature, counts, trees[tree].counts[at], trees[tree]):
                 follows = i + 1 < len(feature) and feature[i + 1] == feature[i]
                 found.append((node, tree, int(feature[i]), int(cell[i]), int(cell[i + 1]) if follows else None, before[i].tolist()))
         return found
@@ -232,29 +244,54 @@ def _best_splits(rows: DataFrame, trees: list[GrowingTree], open_nodes: dict[int
     if not promising:
         return {}
     wanted = {(node, f, c) for (node, _), found in promising.items() for f, *cells, _ in found for c in cells if c is not None}
+    keys = np.sort(_range_keys(*np.array(list(wanted), np.int64).T))
 
     def cuts(node: int, table: pa.Table) -> list[tuple]:
         """The best cut between two values; of equal ones that of the first feature and least value."""
-        found, (users, _) = [], members[node]
-        for tree, feature, value, counts in _cumulative(table, labels, list(users)):
-            best = LEAST_GAIN, None
+        found, (users, at) = [], members[node]
+        for tree, feature, value, counts in _cumulative(table, labels, users):
+            total, best = trees[tree].counts[at], (trees[tree].least_gain, None)
             for f, cell, _, before in sorted(promising.get((node, tree), []), key=lambda found: found[:2]):
                 inside = np.flatnonzero((feature == f) & (value >> RANGE_BITS == cell))
                 left = np.array(before) + np.cumsum(counts[inside], axis=0)
-                reached = gains(left, *users[tree])
-                reached[left.sum(axis=1) == users[tree][0].sum()] = 0
-                at = int(reached.argmax())
-                if reached[at] > best[0] + LEAST_GAIN:
-                    low, high = from_ordered_bits(value[inside[at] : inside[at] + 2])
-                    best = reached[at], (node, tree, f, float(low + (high - low) / 2), left[at].tolist())
+                reached = gains(left, total, trees[tree].weights)
+                reached[left.sum(axis=1) == total.sum()] = -np.inf  # nothing would be right of the cut
+                top = int(reached.argmax())
+                if reached[top] > best[0] + LEAST_GAIN:
+                    low, high = from_ordered_bits(value[inside[top] : inside[top] + 2])
+                    best = reached[top], (node, tree, f, float(low + (high - low) / 2), left[top].tolist())
             found += [best[1]] if best[1] else []
         return found
 
-    exact = _count(rows, shapes, np.array(sorted(wanted), np.int64))
-    found = _per_node(exact, cuts, "node long, tree long, feature long, threshold double, before array<long>")
+    found = _per_node(_count(rows, shapes, keys), cuts, "node long, tree long, feature long, threshold double, before array<long>")
     return {(r["tree"], members[r["node"]][1]): (r["feature"], r["threshold"], np.array(r["before"])) for r in found}
 
 
+def label_weights(total: np.ndarray) -> np.ndarray:
+    """n / (k * n_label) for the k labels that have rows, 0 for the others."""
+    return total.sum() / (max(1, (total > 0).sum()) * np.where(total > 0, total, 1)) * (total > 0)
+
+
+def best_cutoffs(rows: DataFrame, labels: int, features: Sequence[str]) -> list[tuple[float | None, float, int]]:
+    """Per feature the cutoff that best tells the labels apart, its gain, and the rows at or below it.
+
+    ``rows`` has label (its number) and the features.  All features are cut in the same two
+    passes.  A feature with a single value has no cutoff, gain 0 and all rows.
+    """
+    rows = _inputs(rows.withColumn("first", F.lit(0)), features)
+    total = np.zeros(labels, np.int64)
+    for label, n in rows.groupBy("label").count().collect():
+        total[label] = n
+    trees = [GrowingTree(label_weights(total), number, -1.0, counts=[total]) for number in range(len(features))]
+    found = _best_splits(rows, trees, {number: [0] for number in range(len(features))}) if total.any() else {}
+    cutoffs = []
+    for number, tree in enumerate(trees):
+        _, cutoff, left = found.get((number, 0), (number, None, total))
+        gain = 0.0 if cutoff is None else max(0.0, float(gains(left, total, tree.weights)))
+        cutoffs.append((cutoff, gain, int(left.sum())))
+    return cutoffs
+
+
 def grow_trees(rows: DataFrame, trees: int, labels: int, features: Sequence[str], max_depth: int, min_split: int) -> list[GrowingTree]:
     """``trees`` class-balanced trees from ``rows``: first (the first tree that learns from the row), label (its number), features.
 
@@ -268,8 +305,7 @@ def grow_trees(rows: DataFrame, trees: int, labels: int, features: Sequence[str]
         counts[first, label] = n
     grown = []
     for total in np.cumsum(counts, axis=0):
-        weights = total.sum() / (max(1, (total > 0).sum()) * np.where(total > 0, total, 1)) * (total > 0)
-        grown.append(GrowingTree(weights, counts=[total]))
+        grown.append(GrowingTree(label_weights(total), counts=[total]))
     for depth in range(max_depth):
         open_nodes = {
             number: nodes
