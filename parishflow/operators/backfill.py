@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.status import FULFILLED, PENDING, status_class
+from ..functions.status import FULFILLED, FULFILLED_STATUSES, OTHER, PENDING, PENDING_STATUSES, status_class
+from ..session import reusable
 from .features import DateLike, date_lit, feature_columns
 from .lookup import reduce_by_parish
 
@@ -123,9 +124,18 @@ def features_backfill(
     parish-days are shuffled once more, by parish: the merge of the two and
     the windows both reuse that partitioning.
     """
-    qty_from = F.add_months(date_lit(start), -12)
-    activity = parish_day_activity(requests, lines, lookup, qty_from, end)
+    activity = parish_day_activity(requests, lines, lookup, quantities_from(start), end)
     wanted = date_grid(parishes, start, end) if keys is None else keys.select("parroquia_id", "fecha")
+    return features_of_activity(activity, wanted, stock, parish_stock)
+
+
+def quantities_from(start: DateLike) -> Column:
+    """The first date whose quantities count for features from ``start`` on."""
+    return F.add_months(date_lit(start), -12)
+
+
+def features_of_activity(activity: DataFrame, wanted: DataFrame, stock: DataFrame, parish_stock: bool = False) -> DataFrame:
+    """Features of the wanted parish-days from :func:`parish_day_activity`; several rows of one parish and day add up."""
     grid = wanted.withColumn("_grid", F.lit(1))
     days = (
         grid.unionByName(activity, allowMissingColumns=True)
@@ -165,3 +175,56 @@ def features_backfill(
     quality = F.when(F.col("parroquia_id").isNull(), F.lit("SIN_PARROQUIA")).otherwise(F.lit("OK"))
     return windowed.select("parroquia_id", *cols, quality.alias("calidad_datos"))
 
+
+def changed_requests(current: DataFrame, earlier: DataFrame, until: DateLike) -> DataFrame:
+    """Requests up to ``until`` in only one of two copies of the table, with ``change``: 1 in ``current``, -1 in ``earlier``.
+
+    Both carry the normalised ``estado``.  A request with another date, spokesperson or kind
+    of status (fulfilled, pending or neither) appears in both versions.
+    """
+    def versions(requests: DataFrame, change: int) -> DataFrame:
+        counted = (F.col("fecha") <= date_lit(until)) & (status_class("estado") != OTHER)
+        return requests.filter(counted).select("id", "fecha", "vocero_comunal", status_class("estado").alias("clase"), F.lit(change).alias("change"))
+
+    net = versions(current, 1).unionAll(versions(earlier, -1)).groupBy("id", "fecha", "vocero_comunal", "clase").agg(F.sum("change").alias("net"))
+    # A status of each kind stands for all of them.
+    status = F.when(F.col("clase") == FULFILLED, FULFILLED_STATUSES[0]).otherwise(PENDING_STATUSES[0])
+    times = F.array_repeat(F.signum("net").cast("int"), F.abs("net").cast("int"))
+    return net.filter("net != 0").select("id", "fecha", "vocero_comunal", status.alias("estado"), F.explode(times).alias("change"))
+
+
+def features_changed(
+    parishes: DataFrame,
+    lookup: DataFrame,
+    requests: DataFrame,
+    changes: DataFrame,
+    lines: DataFrame,
+    stock: DataFrame,
+    start: DateLike,
+    end: DateLike,
+) -> DataFrame:
+    """The rows of :func:`features_backfill` that ``changes`` (:func:`changed_requests`) gave other values.
+
+    A request touches its parish from its date on, so only those parish-days are computed,
+    from the requests of those parishes.  Daily activity adds up: what it was before is
+    today's less the changes'.
+    """
+    touched = lookup.join(changes.select(F.col("vocero_comunal").alias("cedula"), "fecha"), "cedula")
+    since = reusable(touched.groupBy("parroquia_id").agg(F.min("fecha").alias("since")))
+    first = F.greatest(F.col("since"), date_lit(start))
+    days = F.explode(F.sequence(first, date_lit(end))).alias("fecha")
+    wanted = parishes.select(F.col("id").alias("parroquia_id")).join(since, "parroquia_id").select("parroquia_id", days)
+    local = lookup.join(since, "parroquia_id", "left_semi")
+    theirs = requests.join(local.select(F.col("cedula").alias("vocero_comunal")), "vocero_comunal", "left_semi")
+
+    def activity(rows: DataFrame) -> DataFrame:
+        return parish_day_activity(rows, lines, local, quantities_from(start), end)
+
+    now = reusable(activity(theirs))
+    added, removed = (activity(changes.filter(F.col("change") == change)) for change in (1, -1))
+    undone = added.select("parroquia_id", "fecha", *((-F.col(c)).alias(c) for c in ("qty", "ful", "pend")))
+    after = features_of_activity(now, wanted, stock)
+    before = features_of_activity(now.unionByName(undone).unionByName(removed), wanted, stock)
+    keys, values = ["parroquia_id", "fecha"], [c for c in after.columns if c not in ("parroquia_id", "fecha")]
+    old = before.select(*keys, F.struct(*values).alias("_old"))
+    return after.join(old, keys).filter(~F.struct(*values).eqNullSafe(F.col("_old"))).select(after.columns)

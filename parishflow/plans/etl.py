@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import dense_ids
+from ..functions.status import normalize_status
 from ..operators import backfill as bf
 from ..operators import features as feat
 from ..operators import quality as qa
@@ -77,6 +78,30 @@ def features_restatement(
     return _upsert(raw, batch, target, t or _now())
 
 
+def late_requests_restatement(
+    spark: SparkSession,
+    tables_dir: str,
+    earlier: DataFrame,
+    start: DateLike = None,
+    end: DateLike = None,
+    t: dt.datetime | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Restate only the parish-days of [start, end] whose values late, changed or removed requests alter.
+
+    ``earlier`` is the copy of the request table that the stored features were computed
+    from.  Returns the new feature rows and, with ``target``, upserts them there; dates
+    without one are not written.
+    """
+    raw = RawTables(spark, tables_dir)
+    first, last = one_year_ending(raw, end, start)
+    changes = reusable(bf.changed_requests(raw.requests, earlier.withColumn("estado", normalize_status("estado")), last))
+    rows = reusable(bf.features_changed(raw.parishes, raw.lookup, raw.requests, changes, raw.lines, raw.stock, first, last))
+    if target is not None:
+        sinks.upsert_features(spark, target, rows, t or _now())
+    return rows
+
+
 def features_gap_fill(
     spark: SparkSession,
     tables_dir: str,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -96,6 +98,38 @@ def test_restatement_matches_backfill(spark, sf0001, tmp_out):
     assert after.select("fecha", "parroquia_id").distinct().count() == after.count()
 
 
+def test_only_what_late_requests_change_is_restated(spark, sf0001, tmp_out):
+    start, end = "2024-03-01", "2024-12-31"
+    requests = spark.read.parquet(f"{sf0001}/solicitud.parquet")
+    # Made-up earlier copy: some requests absent, with another status, date or spokesperson, and one that is gone now.
+    late, moved = (F.col("fecha") > "2024-11-20") & (F.col("id") % 11 == 0), (F.col("fecha") > "2024-09-01") & (F.col("id") % 501 == 7)
+    earlier = requests.filter(~late).withColumns({
+        "estado": F.when((F.col("fecha") > "2024-10-01") & (F.col("id") % 97 == 1), " pendiente").otherwise(F.col("estado")),
+        "fecha": F.when(moved, F.date_sub("fecha", 20)).otherwise(F.col("fecha")),
+        "vocero_comunal": F.when((F.col("fecha") > "2024-09-01") & (F.col("id") % 997 == 3), "V-100000000").otherwise(F.col("vocero_comunal")),
+    })
+    gone = requests.filter("fecha = '2024-12-01'").limit(1).withColumns({"id": F.lit(-1).cast("long"), "estado": F.lit("FINALIZADA")})
+    earlier = earlier.unionByName(gone)
+    for name in ("parroquia", "comunidad", "consejo_comunal", "vocero_comunal", "solicitud_cilindro", "almacen"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_out}/earlier/{name}.parquet")
+    earlier.write.parquet(f"{tmp_out}/earlier/solicitud.parquet")
+    before = training_data.features_backfill(spark, f"{tmp_out}/earlier", start, end)
+    after = training_data.features_backfill(spark, sf0001, start, end)
+    expected = after.exceptAll(before)
+    target = f"{tmp_out}/features"
+    sinks.upsert_features(spark, target, before, dt.datetime(2025, 1, 1))
+    files = {path: os.path.getmtime(path) for path in glob.glob(f"{target}/fecha=*/*.parquet")}
+
+    changed = etl.late_requests_restatement(spark, sf0001, earlier, start, end, dt.datetime(2025, 1, 2), target)
+    assert 0 < changed.count() < after.count()
+    assert_same_rows(rows_of_spark(changed), rows_of_spark(expected))
+    assert_same_rows(rows_of_spark(spark.read.parquet(target).select(*after.columns)), rows_of_spark(after))
+    written = {str(r[0]) for r in changed.select("fecha").distinct().collect()}
+    kept = {path: at for path, at in files.items() if path.split("fecha=")[1].split("/")[0] not in written}
+    assert len(kept) > 100 and all(os.path.getmtime(path) == at for path, at in kept.items())
+    assert etl.late_requests_restatement(spark, sf0001, requests, start, end).count() == 0
+
+
 def test_stored_feature_rules(spark, sf001, tmp_out):
     bad = etl.stored_features_validation(spark, sf001, quarantine=f"{tmp_out}/q")
     rows = bad.collect()
