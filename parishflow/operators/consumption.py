@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.status import FULFILLED_STATUSES
+from .backfill import latest_as_of
 from .lookup import attach_parish, reduce_by_parish
 from .requests import line_totals
 
@@ -81,26 +83,34 @@ def active_spokespersons(
 def period_uplift(periods: DataFrame, daily: DataFrame) -> DataFrame:
     """Every distribution period with the parish's consumption while it ran and in as many days just before.
 
-    ``daily`` is :func:`daily_consumption`.  Each distinct parish and range is spread over
-    its days once, so repeated periods cost nothing and overlapping ones count alike.  All
-    five figures are NULL without a parish or a valid end.
+    ``daily`` is :func:`daily_consumption`.  It becomes running totals per parish, so the sum
+    over a range is the total on its last day less that on the day before it, however long
+    the range is.  All five figures are NULL without a parish or a valid end.
     """
     span = ["parroquia_id", "fecha_inicio", "fecha_final"]
-    length = (F.datediff("fecha_final", "fecha_inicio") + 1).alias("dias")
+    upto = Window.partitionBy("parroquia_id").orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.struct(F.sum("solicitudes").over(upto).alias("solicitudes"), F.sum("cantidad").over(upto).alias("cantidad"))
+    totals = daily.select("parroquia_id", "fecha", F.struct(total.alias("total")).alias("record"))
+
     valid = periods.filter(F.col("parroquia_id").isNotNull() & (F.col("fecha_final") >= F.col("fecha_inicio")))
-    ranges = valid.select(*span, length).distinct()
-    days = F.sequence(F.date_sub("fecha_inicio", F.col("dias")), F.col("fecha_final"))
-    joined = ranges.withColumn("fecha", F.explode(days)).join(daily, ["parroquia_id", "fecha"], "left")
-    running = F.col("fecha") >= F.col("fecha_inicio")
-
-    def total(column: str, when: Column, name: str) -> Column:
-        return F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0)).cast("bigint").alias(name)
-
-    figures = joined.groupBy(*span, "dias").agg(
-        total("solicitudes", running, "solicitudes"),
-        total("cantidad", running, "cantidad"),
-        total("solicitudes", ~running, "solicitudes_previas"),
-        total("cantidad", ~running, "cantidad_previa"),
+    ranges = valid.select(*span, (F.datediff("fecha_final", "fecha_inicio") + 1).alias("dias")).distinct()
+
+    def edge(day: Column, running: int, previous: int) -> Column:
+        """A day whose total counts, and how often it does in each sum."""
+        return F.struct(day.alias("fecha"), F.lit(running).alias("running"), F.lit(previous).alias("previous"))
+
+    before = F.date_sub("fecha_inicio", 1)
+    edges = ranges.select(*span, "dias", F.inline(F.array(edge(F.col("fecha_final"), 1, 0), edge(before, -1, 1), edge(F.date_sub(before, F.col("dias")), 0, -1))))
+    known = latest_as_of(totals, edges.select("parroquia_id", "fecha").distinct(), "total")
+
+    def figure(column: str, times: str, name: str) -> Column:
+        return F.coalesce(F.sum(F.col(f"total.{column}") * F.col(times)), F.lit(0)).cast("bigint").alias(name)
+
+    figures = edges.join(known, ["parroquia_id", "fecha"]).groupBy(*span, "dias").agg(
+        figure("solicitudes", "running", "solicitudes"),
+        figure("cantidad", "running", "cantidad"),
+        figure("solicitudes", "previous", "solicitudes_previas"),
+        figure("cantidad", "previous", "cantidad_previa"),
     )
     return periods.select("id", *span).join(figures, span, "left").select(
         "id", *span, "dias", "solicitudes", "cantidad", "solicitudes_previas", "cantidad_previa"

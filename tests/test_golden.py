@@ -87,6 +87,20 @@ def test_golden_point_in_time(golden_tables):
     assert rows[1]["consumo_7d"] == Decimal(10)
 
 
+def test_golden_backfill(golden_tables):
+    from parishflow.operators.backfill import features_backfill
+
+    parishes, lookup, requests, lines, stock = golden_tables
+    rows = features_backfill(parishes, lookup, requests, lines, stock, "2024-02-28", "2024-03-05").collect()
+    assert len(rows) == 4 * 7 and {r["stock_actual"] for r in rows} == {Decimal("1200.00")}
+    known = {(r["parroquia_id"], str(r["fecha"])): tuple(map(str, tuple(r)[2:6])) + tuple(map(str, tuple(r)[8:11])) for r in rows}
+    assert known[1, "2024-02-28"] == ("12.00", "36.00", "4.42", "6", "2", "5.14", "None")
+    assert known[1, "2024-02-29"] == ("10.00", "28.00", "4.83", "0", "2", "4.29", "None")
+    assert known[1, "2024-03-01"] == ("5.00", "17.00", "3.42", "1", "2", "2.14", "None")
+    assert known[3, "2024-03-01"] == known[4, "2024-03-04"] == ("0.00", "0.00", "0.00", "0", "0", "0.00", "0.00")
+    assert known[4, "2024-03-05"] == ("6.00", "6.00", "0.50", "0", "0", "2.57", "None")
+
+
 def test_golden_labels(spark):
     cases = [
         ("24.99", "100", 1, 1, 1, "riesgo"),
@@ -212,6 +226,7 @@ def test_golden_period_uplift(golden_tables, spark):
         [
             (1, _date("2024-02-22"), _date("2024-02-29"), 1), (2, _date("2024-02-22"), _date("2024-02-29"), 1),
             (3, _date("2024-02-22"), None, 1), (4, _date("2024-02-22"), _date("2024-02-21"), 1),
+            (7, _date("2024-02-22"), _date("9999-12-31"), 1),  # a mistyped year
             (5, _date("2024-02-22"), _date("2024-02-22"), 3), (6, _date("2024-02-22"), _date("2024-02-29"), None),
         ],
         schemas.PERIODO,
@@ -220,6 +235,7 @@ def test_golden_period_uplift(golden_tables, spark):
     assert rows[1] == rows[2] == (8, 2, 10, 1, 7)  # requests 1 and 2 while it ran, 3 in the eight days before
     assert rows[3] == rows[4] == rows[6] == (None,) * 5
     assert rows[5] == (1, 0, 0, 0, 0)
+    assert rows[7] == ((_date("9999-12-31") - _date("2024-02-22")).days + 1, 2, 10, 5, 67)
 
 
 def test_golden_label_summaries(spark):
