@@ -4,7 +4,8 @@ If a passage of m characters occurs in a text with at most e edits, the two shar
 m + 1 - (e + 1) * q of their q-grams (q characters in a row), all within e diagonals, a
 diagonal being the place in the text minus the place in the passage.  Shared q-grams are
 therefore counted in overlapping bands of diagonals.  Only regions that reach this bound
-are aligned with the passage, within the band.
+are aligned with the passage, within the band.  Long passages are looked for in pieces, as
+an edit budget must not exceed a band; short ones must occur letter by letter.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,13 +24,15 @@ from parishflow.llm.tokens import by_bytes
 Q = 8
 # Share of a passage's characters that may differ, and diagonals per band besides the overlap.
 EDIT_SHARE, BAND = 0.1, 64
-# Shorter passages are common phrases rather than evidence of a leak.
-SHORTEST = 25
+# Characters of a piece of a long passage; the next one begins half-way.
+PIECE = 480
+# Shorter passages allow no edits, and must stand alone as words.
+SHORT = 25
 # Passage characters indexed at a time (about 60 bytes each on every worker), and bytes of text searched at a time.
 INDEX_CHARS, SCAN_BYTES = 4_000_000, 1 << 20
 FILTER_BITS = 23
-# Regions aligned at a time.
-ALIGNED = 256
+# Pairs of equal q-grams in a text and a passage taken at a time, and regions aligned at a time.
+PAIRED, ALIGNED = 1 << 20, 256
 FACTORS = np.random.default_rng(8).integers(1, 2**63, 4, dtype=np.uint64) | np.uint64(1)
 
 
@@ -117,24 +121,27 @@ def find_passages(texts: list[str], index: PassageIndex) -> Iterator[tuple[int,
     same = index.hashes[found] == hashes[at]
     at, found = at[same], found[same]
     times = index.begins[found + 1] - index.begins[found]
-    entry = np.arange(times.sum()) + np.repeat(index.begins[found] - np.cumsum(times) + times, times)
-    owner, diagonal = index.owners[entry], np.repeat(at, times) - index.places[entry]
-    text = np.repeat(np.searchsorted(ends, at, side="right"), times)
-    # Each band also takes the first diagonals of the next, as many as the passage's budget.
-    band = diagonal // BAND
-    early = diagonal % BAND < index.edits[owner]
-    keys = np.stack([np.append(text, text[early]), np.append(owner, owner[early]), np.append(band, band[early] - 1)])
-    width = band.max(initial=0) - band.min(initial=0) + 3
-    packed = (keys[0] * len(index.ids) + keys[1]) * width + keys[2] - band.min(initial=0) + 1
-    _, first, counts = np.unique(packed, return_index=True, return_counts=True)
-    first = first[counts >= index.needed[keys[1, first]]]
-    text, passage, band = keys[:, first]
+    longest = max(map(len, index.passages))
+    width = (len(joined) + longest) // BAND + 4
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(times) // PAIRED)) + 1):
+        entry = np.arange(times[some].sum()) + np.repeat(index.begins[found[some]] - np.cumsum(times[some]) + times[some], times[some])
+        owner, diagonal = index.owners[entry], np.repeat(at[some], times[some]) - index.places[entry] + longest
+        group = np.repeat(np.searchsorted(ends, at[some], side="right"), times[some]) * len(index.ids) + owner
+        # Each band also takes the first diagonals of the next, as many as the passage's budget.
+        band = group * width + diagonal // BAND + 1
+        early = diagonal % BAND < index.edits[owner]
+        keys, place = np.unique(np.concatenate([keys, band, band[early] - 1]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, np.ones(len(place) - len(counts), np.int64)])).astype(np.int64)
+    group, band = np.divmod(keys, width)
+    enough = counts >= index.needed[group % len(index.ids)]
+    text, passage = np.divmod(group[enough], len(index.ids))
     budget = index.edits[passage]
-    begin = np.maximum(band * BAND - budget, np.concatenate([[0], ends])[text])
+    begin = np.maximum((band[enough] - 1) * BAND - longest - budget, np.concatenate([[0], ends])[text])
     end = np.minimum(begin + np.array([len(p) for p in index.passages])[passage] + BAND + 3 * budget, ends[text])
     best: dict[tuple[int, int], int] = {}
-    for i in range(0, len(first), ALIGNED):
-        some = range(i, min(i + ALIGNED, len(first)))
+    for i in range(0, len(text), ALIGNED):
+        some = range(i, min(i + ALIGNED, len(text)))
         passages, regions = [index.passages[p] for p in passage[some]], [joined[begin[j] : end[j]] for j in some]
         edits = align(passages, regions, BAND + 3 * int(budget[some].max()))
         for j, count in zip(some, edits.tolist()):
@@ -144,14 +151,19 @@ def find_passages(texts: list[str], index: PassageIndex) -> Iterator[tuple[int,
     return ((t, p, count) for (t, p), count in best.items())
 
 
+def pieces_of(passage: str) -> list[str]:
+    """The passage, or its overlapping pieces if it is long."""
+    begins = range(0, max(1, len(passage) - PIECE // 2), PIECE // 2)
+    return [passage[max(0, min(i, len(passage) - PIECE)) :][:PIECE] for i in begins]
+
+
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's passages in blocks of bounded size; the driver holds one at a time."""
     block, size = [], 0
     for row in benchmark.select(item, text).toLocalIterator():
-        passage = normalise(row[1])
-        if len(passage) >= SHORTEST:
-            block.append((row[0], passage))
-            size += len(passage)
+        for piece in filter(None, pieces_of(normalise(row[1]))):
+            block.append((row[0], piece))
+            size += len(piece)
         if size >= INDEX_CHARS:
             yield block
             block, size = [], 0
@@ -159,13 +171,34 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[i
         yield block
 
 
+def index_short(items: list[tuple[int, str]]) -> ahocorasick.Automaton:
+    """An automaton that finds all places of all short passages in one pass."""
+    automaton = ahocorasick.Automaton()
+    for number, passage in items:
+        automaton.add_word(passage, (len(passage), [*automaton.get(passage, (0, []))[1], number]))
+    automaton.make_automaton()
+    return automaton
+
+
+def find_short(text: str, automaton: ahocorasick.Automaton) -> set[int]:
+    """The short passages that stand in ``text`` with no letter or digit beside them."""
+    found: set[int] = set()
+    for last, (length, numbers) in automaton.iter(text) if len(automaton) else ():
+        before, after = text[last - length : last - length + 1] if last >= length else "", text[last + 1 : last + 2]
+        if not (before.isalnum() or after.isalnum()):
+            found.update(numbers)
+    return found
+
+
 def leaks(text: Column, docs: DataFrame, benchmark: DataFrame, item: str = "item_id", passage: str = "text") -> Column:
     """The passages of ``benchmark`` that ``text`` (a string column of ``docs``) contains: array<struct<item: long, edits: int>>.
 
     Case and white space do not count, and up to a tenth of a passage's characters may be
-    changed, missing or added.  Null texts contain nothing; null, empty and very short
-    passages are not looked for.  Every text is searched whole for all passages, which are
-    dealt with in blocks if they are many.
+    changed, missing or added.  Of passages over ``PIECE`` characters, a piece of that length
+    is enough, and edits are those of the piece with the fewest.  Passages under ``SHORT``
+    characters must occur as they are, with no letter or digit beside them.  Null texts
+    contain nothing; null and empty passages, and those without an id, are not looked for.
+    Every text is searched whole for all passages, which are dealt with in blocks if they are many.
     """
     kind = pa.list_(pa.struct([("item", pa.int64()), ("edits", pa.int32())]))
 
@@ -174,19 +207,23 @@ def leaks(text: Column, docs: DataFrame, benchmark: DataFrame, item: str = "item
 
         @F.arrow_udf("array<struct<item:long,edits:int>>")
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = index_passages(shared.value)
+            long = [entry for entry in shared.value if len(entry[1]) >= SHORT]
+            index = index_passages(long) if long else None
+            short = index_short([entry for entry in shared.value if len(entry[1]) < SHORT])
             for batch in batches:
                 found: list[list[dict]] = []
                 for texts in by_bytes((text or "" for text in batch.to_pylist()), SCAN_BYTES):
-                    rows: list[list[dict]] = [[] for _ in texts]
-                    for row, number, edits in find_passages([normalise(t) for t in texts], index):
-                        rows[row].append({"item": index.ids[number], "edits": edits})
-                    found += rows
+                    plain = [normalise(t) for t in texts]
+                    rows = [dict.fromkeys(find_short(t, short), 0) for t in plain]
+                    for row, number, edits in find_passages(plain, index) if index else ():
+                        name = index.ids[number]
+                        rows[row][name] = min(edits, rows[row].get(name, edits))
+                    found += ([{"item": name, "edits": edits} for name, edits in row.items()] for row in rows)
                 yield pa.array(found, kind)
 
         return run(text)
 
-    found = [search(block) for block in _blocks(benchmark, item, passage)]
+    found = [search(block) for block in _blocks(benchmark.dropna(subset=[item, passage]), item, passage)]
     return F.concat(*found) if found else F.array().cast("array<struct<item:long,edits:int>>")
 
 
