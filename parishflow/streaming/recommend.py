@@ -1,10 +1,10 @@
 """The scoring service as a Structured Streaming job.
 
-Scoring requests are read as a file stream in arrival (file) order.  Copies of
-a request are dropped by a stateful ``dropDuplicates`` on ``request_id`` with
-no watermark — a copy may arrive at any time later and no request is ever
-dropped for lateness — so the state keeps every id seen, partitioned by id and
-saved with the query's checkpoint.  Each micro-batch is validated, scored
+Scoring requests are read as a file stream in arrival (file) order.  A copy of
+a request may arrive at any time later, and no request is ever dropped for
+lateness.  Ids that arrived recently are kept in the stream's state, which forgets
+them after ``REMEMBER``; the time that counts is that of arrival, so no request is
+late.  Older copies are recognised by the ids already stored.  Each micro-batch is validated, scored
 with the active model and written by ``foreachBatch`` to folders named after
 the batch id, overwriting them: when Spark replays a batch after a failure the
 replay replaces its own earlier output, so results, rejects and audit rows are
@@ -33,6 +33,10 @@ OUTPUT_SCHEMA = (
 )
 
 
+# How long the stream's state keeps an id.
+REMEMBER = "1 day"
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
@@ -64,13 +68,30 @@ def _first_audit_id(spark: SparkSession, audit: str, batch_id: int) -> int:
     return int(top or 0) + 1
 
 
+def not_stored_yet(batch: DataFrame, batch_id: int, folders: list[str]) -> DataFrame:
+    """The requests of a micro-batch that no earlier batch stored in one of ``folders``.
+
+    Ids grow with time, so the range of the batch's ids rules out most stored files unless
+    an old copy is among them.
+    """
+    least, most = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("batch_id", T.LongType())])
+    for folder in folders:
+        stored = read_or_none(batch.sparkSession, folder, schema)
+        if stored is not None and least is not None:
+            known = stored.filter((F.col("batch_id") < batch_id) & F.col("request_id").between(least, most))
+            batch = batch.join(known.select("request_id"), "request_id", "left_anti")
+    return batch
+
+
 def score_micro_batch(
     batch: DataFrame, batch_id: int, model: TreeModel, version_name: str, output: str, quarantine: str, audit: str
 ) -> None:
     """Validate, score and audit one micro-batch, replacing any earlier attempt of the same batch."""
     spark = batch.sparkSession
     scored_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    checked = sc.validate_requests(batch).persist()
+    batch = batch.persist()
+    checked = sc.validate_requests(not_stored_yet(batch, batch_id, [output, quarantine])).persist()
     try:
         checked.filter(~F.col("valid")).select("request_id", "usuario", "errors").write.mode("overwrite").parquet(
             _batch_dir(quarantine, batch_id)
@@ -89,6 +110,7 @@ def score_micro_batch(
         ).parquet(_ledger(audit, batch_id))
     finally:
         checked.unpersist()
+        batch.unpersist()
 
 
 class ActiveModel:
@@ -125,20 +147,23 @@ def start_recommend_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    remember: str = REMEMBER,
 ) -> StreamingQuery:
     """Start the scoring stream over the request files under ``source``.
 
     ``model`` is a fixed model (with its ``version_name``) or an
     :class:`ActiveModel` resolved per micro-batch.  ``available_now`` processes
     everything present and stops (a catch-up run); otherwise the query keeps
-    running, triggered every ``processing_time``.
+    running, triggered every ``processing_time``.  ``remember`` bounds the state.
     """
     active = model if isinstance(model, ActiveModel) else ActiveModel(model, version_name)
     reader = spark.readStream.schema(PETICION_RECOMENDACION)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     requests = reader.parquet(source)
-    first_seen = requests.dropDuplicates(["request_id"])
+    arriving = requests.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", remember)
+    first_seen = arriving.dropDuplicatesWithinWatermark(["request_id"]).drop("arrived")
+
     def process(df: DataFrame, batch_id: int) -> None:
         current_version, current_model = active.current()
         score_micro_batch(df, batch_id, current_model, current_version, output, quarantine, audit)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 
 from pyspark.sql import functions as F
@@ -55,6 +56,28 @@ def test_stream_equals_batch_after_restart(spark, sf0001, tmp_out):
     assert rejects.count() == rejects.select("request_id").distinct().count()
 
 
+def test_copies_that_left_the_state_are_still_dropped(spark, tmp_out):
+    from parishflow.operators import model as md
+    from parishflow.operators import scoring as sc
+    from parishflow.sources.schemas import FEATURE_COLUMNS, PETICION_RECOMENDACION
+
+    # A made-up model of one leaf, and made-up requests: one valid and one not per file, some repeated in later files.
+    leaf = {"id": 0, "is_leaf": True, "class_weights": [1.0]}
+    model = md.TreeModel("v", ["normal"], list(FEATURE_COLUMNS), [leaf])
+    body = json.dumps(dict.fromkeys(sc.BODY_FIELDS, 1))
+    source, paths = f"{tmp_out}/arrivals", {k: f"{tmp_out}/{k}" for k in ["out", "rejects", "audit", "ckpt"]}
+    for ids in ([1, 2], [3, 4, 6, 8], [1, 2, 5], [2, 3]):
+        rows = [(i, dt.datetime(2025, 1, 1), None, body if i % 2 else "{") for i in ids]
+        spark.createDataFrame(rows, PETICION_RECOMENDACION).coalesce(1).write.mode("append").parquet(source)
+        query = stream.start_recommend_stream(spark, source, model, "v", *paths.values(), remember="1 second")
+        query.awaitTermination()
+        time.sleep(1.5)
+    assert sorted(r["request_id"] for r in stream.stream_results(spark, paths["out"]).collect()) == [1, 3, 5]
+    assert sorted(r["request_id"] for r in spark.read.parquet(paths["rejects"]).collect()) == [2, 4, 6, 8]
+    assert spark.read.parquet(paths["audit"]).select("accion").distinct().count() == 3 == spark.read.parquet(paths["audit"]).count()
+    assert spark.read.format("statestore").load(paths["ckpt"]).count() < 7  # the state forgets
+
+
 def test_active_model_follows_the_registry_and_reuses_loaded_versions():
     loads = []
     published = ["v1"]
