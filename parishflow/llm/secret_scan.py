@@ -2,7 +2,9 @@
 
 Shapes are found by pattern.  For the rest, a window slides over every candidate string;
 the Shannon entropy of its characters is kept up to date from counts as one character
-enters and one leaves, and is judged by the character class of the string.
+enters and one leaves, and is judged by the character class of the string.  Candidates can
+be several strings joined together, so each part is judged by its own class first, and what
+is left of the candidate as a whole.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ CLASSES = [
 # Candidates may be several strings joined by these.
 SEPARATORS = "/=_-"
 SEPARATOR = re.compile(f"[{SEPARATORS}]")
+PART = re.compile(f"[^{SEPARATORS}]+")
 # What is no secret although it looks random: UUIDs, stand-ins in documentation with what is
 # joined to them without a separator, and paths and slugs of plain words.
 UUID = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])")
@@ -44,10 +47,12 @@ PLAIN_WORDS = re.compile(r"[a-z]{1,%d}([/_-][a-z]{1,%d})+/?" % (WINDOW - 1, WIND
 TERMS = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
 
 
-def random_stretch(candidate: str, least: float, window: int = WINDOW) -> tuple[int, int] | None:
-    """Start and end of all windows of ``candidate`` with ``least`` bits per character or more, from first to last."""
-    counts = dict.fromkeys(candidate, 0)
-    total, first, last = 0.0, None, 0  # total: sum of the terms of all counts
+def random_stretches(candidate: str, least: float, window: int = WINDOW) -> list[tuple[int, int]]:
+    """Where ``candidate`` is covered by windows with ``least`` bits per character or more."""
+    if least > log2(window):
+        return []
+    counts: dict[str, int] = dict.fromkeys(candidate, 0)
+    total, stretches = 0.0, []  # total: sum of the terms of all counts
     most = (log2(window) - least) * window  # entropy = log2(window) - total / window
     for end, entering in enumerate(candidate, 1):
         counts[entering] += 1
@@ -57,8 +62,23 @@ def random_stretch(candidate: str, least: float, window: int = WINDOW) -> tuple[
             counts[leaving] -= 1
             total += TERMS[counts[leaving]] - TERMS[counts[leaving] + 1]
         if end >= window and total <= most + 1e-9:
-            first, last = end - window if first is None else first, end
-    return None if first is None else (first, last)
+            begin = stretches.pop()[0] if stretches and stretches[-1][1] >= end - window else end - window
+            stretches.append((begin, end))
+    return stretches
+
+
+def _judge(text: str) -> list[tuple[int, int]]:
+    """The random stretches of a candidate or a part of one, judged by its character class."""
+    if len(text) < WINDOW or PLAIN_WORDS.fullmatch(text):
+        return []
+    return random_stretches(text, next(bits for pattern, bits in CLASSES if pattern.fullmatch(text)))
+
+
+def find_random(candidate: str) -> list[tuple[int, int]]:
+    """The random stretches of a candidate's parts, and of what they leave of it."""
+    spans = [(part.start() + a, part.start() + b) for part in PART.finditer(candidate) for a, b in _judge(part[0])]
+    rest = _blank(candidate, spans)
+    return spans + [(part.start() + a, part.start() + b) for part in CANDIDATE.finditer(rest) for a, b in _judge(part[0])]
 
 
 def _blank(text: str, spans: list[tuple[int, int]]) -> str:
@@ -101,13 +121,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     for match in CANDIDATE.finditer(_blank(text, sorted(span[1:] for span in spans))):
         rest = _blank(match[0], [found.span() for found in UUID.finditer(match[0])])
         for part in CANDIDATE.finditer(_blank(rest, _stand_ins(rest))):
-            if PLAIN_WORDS.fullmatch(part[0]):
-                continue
-            least = next(bits for pattern, bits in CLASSES if pattern.fullmatch(part[0]))
-            stretch = random_stretch(part[0], least) if least <= log2(WINDOW) else None
-            if stretch:
-                begin = match.start() + part.start()
-                spans.append(("entropy", begin + stretch[0], begin + stretch[1]))
+            begin = match.start() + part.start()
+            spans += (("entropy", begin + a, begin + b) for a, b in find_random(part[0]))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
