@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 # Hash buckets of n-grams, and the lengths of n-grams that are counted.
 BUCKETS, LENGTHS = 1 << 16, (1, 2, 3, 4)
-# Labelled rows that a model learns from at most, and characters scored at a time.
-SAMPLE_ROWS, CHUNK = 20_000, 1 << 20
+# Labelled rows that a model learns from at most, and characters of a text taken at a time.
+SAMPLE_ROWS, CHUNK = 20_000, 1 << 16
+# A model is broadcast, with a quarter of a megabyte for each language; more languages than this are refused.
+MOST_LANGUAGES = 256
+# Log-probabilities looked up at a time.
+LOOKED_UP = 1 << 22
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -57,9 +61,13 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     """A model of every language in ``lang``; None if no row has both a language and a text.
 
     Learns from about ``sample_rows`` labelled rows at most, chosen in each language by a
-    hash of the text; the text with the least hash is always among them.
+    hash of the text; the text with the least hash is always among them.  Copies of a text
+    count once.  Raises ValueError for more than ``MOST_LANGUAGES`` languages, which means
+    that the column holds something else.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    if (count := labelled.select("lang").distinct().count()) > MOST_LANGUAGES:
+        raise ValueError(f"column {lang} holds {count} different languages; at most {MOST_LANGUAGES} are expected")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     sizes = {name: (rows, least) for name, rows, least in labelled.groupBy("lang").agg(F.count("*"), F.min(draw)).collect()}
     if not sizes:
@@ -67,7 +75,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     quotas = language_quotas({name: rows for name, (rows, _) in sizes.items()}, sample_rows)
     limits = [(name, max(least, int(quotas[name] / rows * (1 << 40)))) for name, (rows, least) in sizes.items()]
     limits = docs.sparkSession.createDataFrame(limits, "lang string, most long")
-    sample = labelled.join(F.broadcast(limits), "lang").filter(draw <= F.col("most")).select("lang", "text")
+    sample = labelled.join(F.broadcast(limits), "lang").filter(draw <= F.col("most")).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -91,6 +99,27 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     return LanguageModel(languages.tolist(), np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def score_texts(texts: list[str], weights: np.ndarray) -> np.ndarray:
+    """The summed log-probability (texts x languages) of all n-grams of every text, many texts at a time."""
+    totals, waiting, owners, size = np.zeros((len(texts), weights.shape[1])), [], [], 0
+
+    def add() -> None:
+        begins = np.cumsum([0, *map(len, waiting[:-1])])
+        np.add.at(totals, owners, np.add.reduceat(weights[np.concatenate(waiting)], begins, dtype=np.float64))
+
+    for row, text in enumerate(texts):
+        for part in _slices(text):
+            waiting.append(ngram_buckets(part))
+            owners.append(row)
+            size += len(waiting[-1])
+            if size * weights.shape[1] >= LOOKED_UP:
+                add()
+                waiting, owners, size = [], [], 0
+    if waiting:
+        add()
+    return totals
+
+
 def language(text: Column, df: DataFrame, model: LanguageModel | None) -> Column:
     """struct<lang_pred: string, score: double> for a text column of ``df``.
 
@@ -105,20 +134,15 @@ def language(text: Column, df: DataFrame, model: LanguageModel | None) -> Column
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         learned = shared.value
         for texts in batches:
-            found = []
-            for whole in texts.to_pylist():
-                if not whole or not any(map(str.isalpha, whole)):
-                    found.append({"lang_pred": "und", "score": 0.0})
-                elif learned is None:
-                    found.append({"lang_pred": None, "score": 0.0})
-                else:
-                    languages, weights = learned
-                    total = np.zeros(len(languages))
-                    for part in _slices(whole):
-                        total += weights[ngram_buckets(part)].sum(axis=0, dtype=np.float64)
-                    odds = np.exp(total - total.max())
-                    best = int(total.argmax())
-                    found.append({"lang_pred": languages[best], "score": float(odds[best] / odds.sum())})
+            known = [text if text and any(map(str.isalpha, text)) else "" for text in texts.to_pylist()]
+            found = [{"lang_pred": None if text else "und", "score": 0.0} for text in known]
+            if learned:
+                languages, weights = learned
+                rows = [row for row, text in enumerate(known) if text]
+                totals = score_texts([known[row] for row in rows], weights)
+                odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+                for row, best, score in zip(rows, totals.argmax(axis=1).tolist(), (1 / odds.sum(axis=1)).tolist()):
+                    found[row] = {"lang_pred": languages[best], "score": score}
             yield pa.array(found, kind)
 
     return identify(text)
