@@ -15,6 +15,7 @@ expression on the driver touches the model only, never the data.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,7 +140,7 @@ class TreeModel:
 
     def _score_on(self, df: DataFrame, keep: list[str], names: list[str], round_to: int | None) -> DataFrame:
         mapping = dict(zip(self.features, names))
-        probs = self._expr_with(0, mapping)
+        probs = self._expr_with(0, mapping, lambda node: F.array(*map(F.lit, self._leaf_probabilities(node))))
         labels = F.array(*[F.lit(label) for label in self.labels])
         scored = df.select(*keep, probs.alias("_p"))
         best = F.array_position(F.col("_p"), F.array_max(F.col("_p")))
@@ -151,13 +152,48 @@ class TreeModel:
             F.map_from_arrays(labels, p).alias("probabilities"),
         )
 
-    def _expr_with(self, node_id: int, mapping: dict[str, str]) -> Column:
+    def _expr_with(self, node_id: int, mapping: dict[str, str], at_leaf: Callable[[dict], Column]) -> Column:
         node = self._by_id[node_id]
         if node["is_leaf"]:
-            return F.array(*[F.lit(p) for p in self._leaf_probabilities(node)])
+            return at_leaf(node)
         return F.when(
-            F.col(mapping[node["feature"]]) <= F.lit(node["threshold"]), self._expr_with(node["left_child"], mapping)
-        ).otherwise(self._expr_with(node["right_child"], mapping))
+            F.col(mapping[node["feature"]]) <= F.lit(node["threshold"]), self._expr_with(node["left_child"], mapping, at_leaf)
+        ).otherwise(self._expr_with(node["right_child"], mapping, at_leaf))
+
+    def _paths(self, node_id: int = 0, steps: tuple = ()) -> Iterator[tuple]:
+        """(leaf, step, input number from 1, threshold, whether at most that, leaf's prediction) for every leaf's conditions."""
+        node = self._by_id[node_id]
+        if node["is_leaf"]:
+            chances = self._leaf_probabilities(node)
+            prediction = self.labels[chances.index(max(chances))]
+            yield from ((node_id, number, *step, prediction) for number, step in enumerate(steps, 1))
+        else:
+            place = self.features.index(node["feature"]) + 1
+            for child, at_most in ((node["left_child"], True), (node["right_child"], False)):
+                yield from self._paths(child, (*steps, (place, node["threshold"], at_most)))
+
+    def explain(self, df: DataFrame, keep: list[str], called: list[str]) -> DataFrame:
+        """``keep`` columns plus one row per condition between the root and the row's leaf.
+
+        Adds paso, campo, valor, umbral, menor and prediction.  ``called`` names the inputs
+        in the result, in feature order.  A tree of a single leaf gives no rows.
+        """
+        names = [f"_x{i}" for i in range(len(self.features))]
+        inputs = df.select(*keep, *[c.alias(n) for c, n in zip(model_inputs(df, self.features), names)])
+        leaf = self._expr_with(0, dict(zip(self.features, names)), lambda node: F.lit(node["id"]))
+        # As large as the node table, which the driver already holds.
+        paths = df.sparkSession.createDataFrame(
+            list(self._paths()), "_leaf int, paso int, _place int, umbral double, menor boolean, prediction string"
+        )
+        return inputs.withColumn("_leaf", leaf.cast("int")).join(F.broadcast(paths), "_leaf").select(
+            *keep,
+            "paso",
+            F.element_at(F.array(*map(F.lit, called)), F.col("_place")).alias("campo"),
+            F.element_at(F.array(*names), F.col("_place")).alias("valor"),
+            "umbral",
+            "menor",
+            "prediction",
+        )
 
     def node_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([{k: n[k] for k in NODE_SCHEMA.fieldNames()} for n in self.nodes], NODE_SCHEMA)

@@ -118,16 +118,17 @@ def iso_timestamp(t: dt.datetime) -> str:
     return t.replace(tzinfo=None).isoformat()
 
 
+def _as_inputs(valid: DataFrame, model: TreeModel) -> DataFrame:
+    return valid.select("request_id", "usuario", *[F.col(b).alias(m) for b, m in zip(BODY_FIELDS, model.features)])
+
+
 def recommend(valid: DataFrame, model: TreeModel, version_name: str, t: dt.datetime) -> DataFrame:
     """Score validated requests: prediction, confidence (2 places) and probabilities (3 places).
 
     The nine body fields feed the model's inputs in order, so the stock
     capacity goes to the sixth input and the pending requests to the seventh.
     """
-    renamed = valid.select(
-        "request_id", "usuario", *[F.col(b).alias(m) for b, m in zip(BODY_FIELDS, model.features)]
-    )
-    scored = model.score(renamed, keep=["request_id", "usuario"], round_to=3)
+    scored = model.score(_as_inputs(valid, model), keep=["request_id", "usuario"], round_to=3)
     return scored.select(
         "request_id",
         "usuario",
@@ -139,6 +140,11 @@ def recommend(valid: DataFrame, model: TreeModel, version_name: str, t: dt.datet
     )
 
 
+def recommendation_reasons(valid: DataFrame, model: TreeModel) -> DataFrame:
+    """The tree's conditions that led from each validated request to its recommendation, in order."""
+    return model.explain(_as_inputs(valid, model), keep=["request_id"], called=BODY_FIELDS)
+
+
 def audit_rows(scored: DataFrame, valid: DataFrame, t: dt.datetime, first_id: int) -> DataFrame:
     """Audit-table rows for scored requests, ids dense from ``first_id``.
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import dense_ids
+from ..operators import drift as dr
 from ..operators import features as feat
 from ..operators import scoring as sc
 from ..session import reusable
 from ..sources import sinks
-from ..sources.schemas import AI_AUDIT_LOG
+from ..sources.schemas import AI_AUDIT_LOG, FEATURE_COLUMNS
 from ..sources.tables import table_path
 from ..operators import registry as rg
 from ..streaming.recommend import ActiveModel, start_recommend_stream, stream_results
@@ -84,6 +85,19 @@ def recommend_batch(
     return scored
 
 
+def recommendation_reasons(spark: SparkSession, tables_dir: str, model_store: str, registry: str | None = None) -> DataFrame:
+    """Why the active model recommends what it does: one row per request and condition on its way through the tree."""
+    _, model = active_model(spark, tables_dir, model_store, registry)
+    return sc.recommendation_reasons(validate_recommendation_requests(spark, tables_dir).filter(F.col("valid")), model)
+
+
+def serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model input as the stored features have it, against the same input in valid scoring requests."""
+    training = RawTables(spark, tables_dir).stored_features
+    valid = validate_recommendation_requests(spark, tables_dir).filter(F.col("valid"))
+    return dr.serving_skew(training, valid, dict(zip(FEATURE_COLUMNS, sc.BODY_FIELDS)))
+
+
 def prediction_audit_log(
     spark: SparkSession,
     tables_dir: str,

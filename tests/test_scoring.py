@@ -8,6 +8,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from parishflow.operators.drift import serving_skew
+from parishflow.operators.scoring import BODY_FIELDS
 from parishflow.plans import models, scoring
 
 
@@ -57,3 +59,34 @@ def test_daily_recommendations_one_per_parish(spark, sf0001, scored_setup):
     parishes = spark.read.parquet(f"{sf0001}/parroquia.parquet").count()
     assert recs.count() == parishes == recs.select("parroquia_id").distinct().count()
     assert recs.filter(F.col("fecha") != F.lit(dt.date(2024, 12, 1))).count() == 0
+
+
+def test_reasons_lead_to_the_recommendation(spark, sf0001, scored_setup):
+    _, store, registry = scored_setup
+    _, model = models.active_model(spark, sf0001, store, registry)
+    nodes = {n["id"]: n for n in model.nodes}
+    checked = {r["request_id"]: r for r in scoring.validate_recommendation_requests(spark, sf0001).filter("valid").collect()}
+    predicted = {r["request_id"]: r["prediction"] for r in scoring.recommend_batch(spark, sf0001, store, registry).collect()}
+    steps: dict[int, list] = {}
+    for row in scoring.recommendation_reasons(spark, sf0001, store, registry).orderBy("paso").collect():
+        steps.setdefault(row["request_id"], []).append(row)
+    assert steps.keys() == checked.keys() == predicted.keys()
+    for request_id, found in steps.items():
+        node = nodes[0]
+        for number, row in enumerate(found, 1):
+            assert row["campo"] == BODY_FIELDS[model.features.index(node["feature"])]
+            assert (row["paso"], row["umbral"], row["prediction"]) == (number, node["threshold"], predicted[request_id])
+            assert row["valor"] == checked[request_id][row["campo"]] and row["menor"] == (row["valor"] <= row["umbral"])
+            node = nodes[node["left_child"] if row["menor"] else node["right_child"]]
+        assert node["is_leaf"]
+
+
+def test_serving_skew(spark):
+    fields = {"stock_minimo": "stock_capacidad", "consumo_7d": "consumo_7d"}
+    training = spark.createDataFrame([(None, 1.5), (2.0, 1.5), (4.0, 3.0), (4.0, 9.0)], "stock_minimo double, consumo_7d double")
+    requests = spark.createDataFrame([(-1.0, 1.5), (4.0, 9.5)], "stock_capacidad double, consumo_7d double")
+    rows = {r["columna"]: tuple(r)[1:] for r in serving_skew(training, requests, fields).collect()}
+    assert rows == {"stock_minimo": ("stock_capacidad", 4, 2, 0.5, 1), "consumo_7d": ("consumo_7d", 4, 2, 0.5, 1)}
+    for left, right in ((training.limit(0), requests), (training, requests.limit(0))):
+        empty = serving_skew(left, right, fields).collect()
+        assert [(r["n_entrenamiento"], r["n_peticiones"], r["d"], r["fuera"]) for r in empty] == [(left.count(), right.count(), None, None)] * 2
