@@ -6,8 +6,9 @@ and a node that is too large to compare branches again, each text following the
 shingles that the node's path selects.  Similar texts choose the same path in some tree
 almost surely.  Small nodes are compared exhaustively on sketches, which leaves groups of
 possible matches; those are then decided on the full sets.  Texts of nodes that stay large on
-every path are compared on full sets with the most central of them, and whatever those leave
-outside the main group with all.  Groups are joined up by their confirmed links.
+every path, and of groups whose sets are too long for one task, are compared on full sets with
+the most central of them, and whatever those leave outside the main group with all.  Groups
+are joined up by their confirmed links.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from parishflow.session import cut_lineage, scratch_path
 SKETCH, TREES = 64, 12
 # Texts of a node that are compared with each other; larger nodes branch.
 NODE_TEXTS = 2_000
+# Tasks that may share the texts of one node while its size is looked up.
+PARTS = 64
+# Bytes of shingle sets that one task compares with each other; groups with more are compared in blocks.
+GROUP_BYTES = 64 << 20
 # Minwise shingles that a text follows from a large node, and how often a path may branch.
 BRANCHES, DEPTH = 2, 6
 # Central texts of a cluster that never gets small, which are compared with all of it first.
@@ -88,8 +93,14 @@ def _choose_paths(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     members = texts.select(F.explode("roots").alias("node"), "doc_id")
     small = []
     for depth in range(DEPTH + 1):
-        sizes = members.groupBy("node").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first")).filter("texts > 1")
-        sized = cut_lineage(members.join(sizes, "node"))
+        # A node's size goes to every part that holds some of its texts, so a node with most texts is not one task.
+        dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+        sizes = dealt.groupBy("node").agg(
+            F.count("*").alias("texts"), F.min("doc_id").alias("first"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
+        )
+        held = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+        sizes = sizes.filter("texts > 1").select("node", "texts", "first", F.explode(held).alias("part"))
+        sized = cut_lineage(dealt.join(sizes, ["node", "part"]).drop("part"))
         small.append(sized.filter(F.col("texts") <= NODE_TEXTS).select("node", "doc_id"))
         large = sized.filter(F.col("texts") > NODE_TEXTS)
         if large.isEmpty():
@@ -136,13 +147,17 @@ def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _possible_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of a node's texts that sketches connect, named by their members so that trees which agree name them alike."""
     for node in _by_key(batches):
-        ids, places = np.unique(node["doc_id"].to_numpy(), return_index=True)
-        sketches = np.frombuffer(b"".join(node["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)[places]
+        ids, sizes = node["doc_id"].to_numpy(), node["n_shingles"].to_numpy()
+        sketches = np.frombuffer(b"".join(node["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
         for group in connected(len(ids), lambda i, rest: (sketches[rest] == sketches[i]).mean(axis=1) >= POSSIBLE):
-            if len(group) > 1:
-                members = np.sort(ids[group])
+            members = np.unique(ids[group])
+            if len(members) > 1:
                 name = int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(members), pa.int64()), pa.array(members)], names=["group", "doc_id"])
+                long = bool(8 * sizes[group].sum() > GROUP_BYTES)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(members), pa.int64()), pa.array(members), pa.array([members[0]] * len(members)), pa.array([long] * len(members))],
+                    names=["group", "doc_id", "first", "long"],
+                )
 
 
 def _add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +233,12 @@ def _add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _links_with(every: DataFrame, some: DataFrame, percent: int) -> DataFrame | None:
-    """Links (a, b) between ``every`` text and ``some`` of its cluster: not all pairs, but enough to connect whatever is linked."""
+    """Links (a, b) between ``every`` text and ``some`` of its cluster: not all pairs, but enough to connect whatever is linked.
+
+    A linked text has at least ``percent`` of a text's shingles, hence one of the rarest
+    that remain when all but that share is set aside.  Only texts that hold such a shingle
+    are compared, so passages that many unlinked texts share cost little.
+    """
     spark = every.sparkSession
     blocks = -(-(some.agg(F.sum(F.length("shingles"))).first()[0] or 0) // BLOCK_BYTES)
     found = []
@@ -228,11 +248,14 @@ def _links_with(every: DataFrame, some: DataFrame, percent: int) -> DataFrame |
             continue
         sizes = np.array([len(s) // 8 for s in block["shingles"].to_pylist()])
         names, numbered = np.unique(np.frombuffer(b"".join(block["shingles"].to_pylist()), np.uint64), return_inverse=True)
-        shared = spark.sparkContext.broadcast((block["cluster"].to_numpy(), block["doc_id"].to_numpy(), sizes, names, numbered.astype(np.int32)))
+        holders = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[np.argsort(numbered, kind="stable")]
+        shared = spark.sparkContext.broadcast(
+            (block["cluster"].to_numpy(), block["doc_id"].to_numpy(), sizes, names, numbered.astype(np.int32), holders, np.bincount(numbered))
+        )
 
         def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            clusters, ids, sizes, names, numbered = shared.value
-            begins = np.append(0, np.cumsum(sizes))
+            clusters, ids, sizes, names, numbered, holders, counts = shared.value
+            begins, held = np.append(0, np.cumsum(sizes)), np.append(0, np.cumsum(counts))
             mark, joined = np.zeros(len(names), bool), np.arange(len(ids))  # joined: texts of the block that this task has connected
             for batch in batches:
                 links = []
@@ -243,10 +266,19 @@ def _links_with(every: DataFrame, some: DataFrame, percent: int) -> DataFrame |
                     mine = np.frombuffer(shingles, np.uint64)
                     places = np.minimum(np.searchsorted(names, mine), len(names) - 1)
                     places = places[names[places] == mine]
+                    spare = len(places) - -(-percent * len(mine) // 100)
+                    if spare < 0:
+                        continue
+                    rarest = places[np.argsort(counts[places], kind="stable")[: spare + 1]]
+                    others = np.unique(np.concatenate([holders[held[place] : held[place + 1]] for place in rarest]))
+                    others = others[(others >= first) & (others < last)]
+                    if not len(others):
+                        continue
                     mark[places] = True
-                    common = np.add.reduceat(mark[numbered[begins[first] : begins[last]]], begins[first:last] - begins[first], dtype=np.int64)
+                    theirs = mark[np.concatenate([numbered[begins[other] : begins[other + 1]] for other in others])]
+                    common = np.add.reduceat(theirs, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
                     mark[places] = False
-                    hits = first + np.flatnonzero(100 * common >= percent * (len(mine) + sizes[first:last] - common))
+                    hits = others[100 * common >= percent * (len(mine) + sizes[others] - common)]
                     groups = np.unique(joined[hits])
                     links += [(doc_id, other) for other in ids[groups].tolist() if other != doc_id]
                     if len(groups) > 1:
@@ -260,7 +292,7 @@ def _links_with(every: DataFrame, some: DataFrame, percent: int) -> DataFrame |
 
 
 def _connect_large(rows: DataFrame, large: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """``found`` (as ``components`` returns it) joined up by all links among texts that share a large node.
+    """``found`` (as ``components`` returns it) joined up by all links among texts that share a large node or long group.
 
     Nodes with texts in common form a cluster.  Its central texts lie on the most large
     nodes; they usually connect most of it.  A link is still unknown only if one of its
@@ -301,15 +333,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     # Equal sets are one class; only its smallest key takes part in the search.
     classes = signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    texts = signed.join(classes.filter("first is not null").withColumnRenamed("first", "doc_id"), ["digest", "doc_id"]).select("doc_id", "sketch", "roots")
+    texts = signed.join(classes.filter("first is not null").withColumnRenamed("first", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"]).select("doc_id", "n_shingles", "sketch", "roots")
     small, large = _choose_paths(texts)
-    nodes = small.join(texts.select("doc_id", "sketch"), "doc_id").select("node", "doc_id", "sketch")
-    groups = cut_lineage(nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_possible_groups, "group long, doc_id long").distinct())
-    wanted = groups.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
+    nodes = small.join(texts.drop("roots"), "doc_id").select("node", "doc_id", "n_shingles", "sketch")
+    possible = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_possible_groups, "group long, doc_id long, first long, long boolean")
+    groups = cut_lineage(possible.distinct())
+    long = groups.filter("long").select("first", "doc_id")
+    if not long.isEmpty():
+        large = long if large is None else large.unionAll(long)
+    wanted = groups.filter("not long").groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
     sets = rows.join(wanted, "doc_id").select("doc_id", "text", "groups").mapInArrow(_add_sets, "group long, doc_id long, shingles binary")
     links = sets.repartition("group").sortWithinPartitions("group").mapInArrow(_confirm(percent), "a long, b long")
 
-    linked = components(links)
+    # An id that repeats with different texts joins the classes of all of them.
+    repeated = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a != b")
+    firsts = signed.join(repeated.select("doc_id"), "doc_id").join(classes, "digest").select("doc_id", "first")
+    linked = components(links.unionAll(firsts.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     if large is not None:
         linked = _connect_large(rows, large, linked, percent)
     found = classes.join(linked, F.col("first") == F.col("a"), "left")

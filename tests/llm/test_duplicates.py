@@ -102,6 +102,23 @@ def test_copies_that_only_resemble_their_original_are_found(make_docs, monkeypat
     assert got == brute_force(rows)
 
 
+def test_long_sets_are_compared_in_blocks(make_docs, monkeypatch):
+    # Every group counts as too long for one task, and blocks hold a few texts each.
+    monkeypatch.setattr(near_dedup, "GROUP_BYTES", 1)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 40_000)
+    rows = near_copies(4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(make_docs(rows)).collect()}
+    assert got == brute_force(rows)
+
+
+def test_repeated_id_joins_the_copies_of_all_its_texts(make_docs):
+    # Made-up texts: id 10 comes with two texts, each with an exact copy, a near copy, or both elsewhere.
+    one, two = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b"))
+    rows = [(3, one), (10, one), (10, two), (12, f"{two} more"), (2, f"{one} more"), (20, "some other text of six words")]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(make_docs(rows)).collect()}
+    assert found == {2: 2, 3: 2, 10: 2, 12: 2, 20: 20}
+
+
 def test_near_groups_of_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
