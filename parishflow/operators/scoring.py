@@ -104,13 +104,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
     errors = F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body")))
     checked = staged.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-    return checked.select(
-        "request_id",
-        "usuario",
-        "valid",
-        "errors",
-        *[F.when(F.col("valid"), F.col(n)).alias(n) for n in BODY_FIELDS],
-    )
+    # A filter on plain columns would be moved below the projections and parse each body once per
+    # check.  It cannot pass a generator, so every body is parsed once whatever follows.
+    result = F.struct("valid", "errors", *[F.when(F.col("valid"), F.col(n)).alias(n) for n in BODY_FIELDS])
+    return checked.select("request_id", "usuario", F.inline(F.array(result)))
 
 
 def iso_timestamp(t: dt.datetime) -> str:

@@ -100,3 +100,12 @@ def test_table_bodies(spark, request, folder):
     raw = spark.read.parquet(f"{tables_dir}/peticion_recomendacion.parquet").dropDuplicates(["request_id"])
     assert checked.count() == raw.count()
     _compare(checked.join(raw.select("request_id", "cuerpo"), "request_id").collect())
+
+
+def test_filtering_checked_requests_parses_each_body_once(spark, capsys):
+    """Choosing the valid rows must not repeat the parsing inside the filter."""
+    # A body made up for this test.
+    requests = spark.createDataFrame([(1, "ana", '{"consumo_7d": 1}')], "request_id long, usuario string, cuerpo string")
+    sc.validate_requests(requests).filter("valid").explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("parseJson") == 1
