@@ -82,6 +82,21 @@ def test_sets_without_rows_or_differences(spark):
     assert nested(same) == [5, 4]
 
 
+def test_values_are_searched_one_range_at_a_time(spark, monkeypatch):
+    # A node can have as many values as rows, so no group may hold those of several ranges.
+    cumulative, bits = tg._cumulative, tg.RANGE_BITS
+
+    def checked(table, labels, trees):
+        assert len(np.unique(table["cell"].to_numpy() >> bits)) == 1
+        return cumulative(table, labels, trees)
+
+    monkeypatch.setattr(tg, "_cumulative", checked)
+    draw = random.Random(3)
+    rows = [(0, draw.randrange(2), (draw.uniform(1, 900), draw.uniform(1, 900), 1)) for _ in range(300)]
+    tree = tg.grow_trees(table(spark, rows), 1, 2, "abc", max_depth=1, min_split=2)[0]
+    assert nested(tree) == plain_tree([r[1:] for r in rows], 2, tree.weights, 1, 2)
+
+
 def test_ordered_bits():
     values = np.array([-1e300, -5.5, -1e-9, -0.0, 0.0, 1e-9, 2.0, 2.5, 1e300])
     bits = tg.ordered_bits(values)
