@@ -31,36 +31,32 @@ BODY_FIELDS = [
 
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+WHOLE_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 AUDIT_ACTION = "recomendacion"
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    path = f"$.{name}"
-    return F.schema_of_variant(F.variant_get(v, path, "variant")), F.try_variant_get(v, path, "string")
-
-
-def _number(v: Column, name: str) -> Column:
-    kind, text = _field(v, name)
-    value = F.when(kind.rlike(NUMERIC_VARIANT), F.try_variant_get(v, f"$.{name}", "double")).when(
+def _number(field: Column) -> Column:
+    v, kind = field["value"], field["kind"]
+    text = F.try_variant_get(v, "$", "string")
+    numeric = kind.isin(*WHOLE_VARIANTS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    value = F.when(numeric, F.try_variant_get(v, "$", "double")).when(
         (kind == "STRING") & text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double")
     )
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def _whole(v: Column, name: str) -> Column:
-    kind, text = _field(v, name)
-    as_decimal = F.try_variant_get(v, f"$.{name}", "decimal(38,10)")
-    as_double = F.try_variant_get(v, f"$.{name}", "double")
-    numeric = (
-        F.when(kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), F.try_variant_get(v, f"$.{name}", "bigint"))
+def _whole(field: Column) -> Column:
+    v, kind = field["value"], field["kind"]
+    text = F.try_variant_get(v, "$", "string")
+    as_decimal = F.try_variant_get(v, "$", "decimal(38,10)")
+    as_double = F.try_variant_get(v, "$", "double")
+    value = (
+        F.when(kind.isin(WHOLE_VARIANTS), F.try_variant_get(v, "$", "bigint"))
         .when(kind.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)), as_decimal.try_cast("bigint"))
         .when(kind.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)), as_double.try_cast("bigint"))
-    )
-    value = F.when(kind.rlike(NUMERIC_VARIANT), numeric).when(
-        (kind == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint")
+        .when((kind == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint"))
     )
     return F.when(value.between(INT_MIN, INT_MAX), value.cast("int"))
 
@@ -85,20 +81,24 @@ def _parse_body(requests: DataFrame) -> DataFrame:
         spark.conf.set(setting, before)
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, unique: bool = False) -> DataFrame:
     """One row per distinct request_id: usuario, valid, sorted errors and the nine typed fields.
 
     Copies of a request are identical rows, so a plain ``distinct`` (a hash
-    aggregate, partially applied before the shuffle) keeps one.  A body that is
-    not a JSON object gives errors ['body'].  Typed fields are NULL unless the
-    whole body is valid.
+    aggregate, partially applied before the shuffle) keeps one; ``unique`` says that
+    there are none.  A body that is not a JSON object gives errors ['body'].  Typed
+    fields are NULL unless the whole body is valid.
     """
-    distinct = requests.select("request_id", "usuario", "cuerpo").distinct()
-    parsed = _parse_body(distinct)
+    rows = requests.select("request_id", "usuario", "cuerpo")
+    parsed = _parse_body(rows if unique else rows.distinct())
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    typed = {name: _number(F.col("_v"), name) for name in NUMBER_FIELDS}
-    typed.update({name: _whole(F.col("_v"), name) for name in WHOLE_FIELDS})
-    staged = parsed.select("request_id", "usuario", is_object.alias("_obj"), *[typed[n].alias(n) for n in BODY_FIELDS])
+    # One walk through the object takes out all fields, and each one's kind is found once.
+    every = F.try_variant_get("_v", "$", f"struct<{','.join(f'{n}:variant' for n in BODY_FIELDS)}>")
+    fields = parsed.select("request_id", "usuario", is_object.alias("_obj"), every.alias("_fields"))
+    values = {n: F.col("_fields")[n] for n in BODY_FIELDS}
+    kinds = [F.struct(v.alias("value"), F.schema_of_variant(v).alias("kind")).alias(n) for n, v in values.items()]
+    typed = [(_whole if n in WHOLE_FIELDS else _number)(F.col(n)).alias(n) for n in BODY_FIELDS]
+    staged = fields.select("request_id", "usuario", "_obj", *kinds).select("request_id", "usuario", "_obj", *typed)
     field_errors = F.filter(
         F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in sorted(BODY_FIELDS)]), lambda x: x.isNotNull()
     )

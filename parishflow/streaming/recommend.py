@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.ranking import dense_ids
 from ..operators import scoring as sc
 from ..operators.model import TreeModel
 from ..sources.schemas import AI_AUDIT_LOG, PETICION_RECOMENDACION
@@ -49,6 +48,11 @@ def _ledger(audit: str, batch_id: int) -> str:
     return f"{audit.rstrip('/')}/_ledger/{batch_id}"
 
 
+def _write_ledger(spark: SparkSession, audit: str, batch_id: int, max_id: int) -> None:
+    row = spark.createDataFrame([(batch_id, max_id)], LEDGER_SCHEMA)
+    row.coalesce(1).write.mode("overwrite").parquet(_ledger(audit, batch_id))
+
+
 def _first_audit_id(spark: SparkSession, audit: str, batch_id: int) -> int:
     """One above the largest audit id written by earlier batches (a replay ignores its own rows).
 
@@ -68,13 +72,12 @@ def _first_audit_id(spark: SparkSession, audit: str, batch_id: int) -> int:
     return int(top or 0) + 1
 
 
-def not_stored_yet(batch: DataFrame, batch_id: int, folders: list[str]) -> DataFrame:
+def not_stored_yet(batch: DataFrame, batch_id: int, folders: list[str], least: int | None, most: int | None) -> DataFrame:
     """The requests of a micro-batch that no earlier batch stored in one of ``folders``.
 
-    Ids grow with time, so the range of the batch's ids rules out most stored files unless
-    an old copy is among them.
+    Ids grow with time, so the range of the batch's ids, ``least`` to ``most``, rules out
+    most stored files unless an old copy is among them.
     """
-    least, most = batch.agg(F.min("request_id"), F.max("request_id")).first()
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("batch_id", T.LongType())])
     for folder in folders:
         stored = read_or_none(batch.sparkSession, folder, schema)
@@ -87,11 +90,21 @@ def not_stored_yet(batch: DataFrame, batch_id: int, folders: list[str]) -> DataF
 def score_micro_batch(
     batch: DataFrame, batch_id: int, model: TreeModel, version_name: str, output: str, quarantine: str, audit: str
 ) -> None:
-    """Validate, score and audit one micro-batch, replacing any earlier attempt of the same batch."""
+    """Validate, score and audit one micro-batch, replacing any earlier attempt of the same batch.
+
+    ``batch`` holds each request once.  Spark also runs batches without requests, to clear
+    old state; only the first batch is written even then, so that the folders exist.
+    """
     spark = batch.sparkSession
     scored_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     batch = batch.persist()
-    checked = sc.validate_requests(not_stored_yet(batch, batch_id, [output, quarantine])).persist()
+    arrived, least, most = batch.agg(F.count("*"), F.min("request_id"), F.max("request_id")).first()
+    if not arrived and batch_id > 0:
+        _write_ledger(spark, audit, batch_id, _first_audit_id(spark, audit, batch_id) - 1)
+        batch.unpersist()
+        return
+    fresh = not_stored_yet(batch, batch_id, [output, quarantine], least, most)
+    checked = sc.validate_requests(fresh, unique=True).persist()
     try:
         checked.filter(~F.col("valid")).select("request_id", "usuario", "errors").write.mode("overwrite").parquet(
             _batch_dir(quarantine, batch_id)
@@ -100,14 +113,11 @@ def score_micro_batch(
         scored = sc.recommend(valid, model, version_name, scored_at)
         scored.write.mode("overwrite").parquet(_batch_dir(output, batch_id))
         written = spark.read.schema(OUTPUT_SCHEMA).parquet(_batch_dir(output, batch_id))
-        rows = sc.audit_rows(written, valid, scored_at, 1).drop("id")
         first_id = _first_audit_id(spark, audit, batch_id)
-        numbered = dense_ids(rows, ["accion"], first_id)
-        numbered.select(*AI_AUDIT_LOG.fieldNames()).write.mode("overwrite").parquet(_batch_dir(audit, batch_id))
+        rows = sc.audit_rows(written, valid, scored_at, first_id)
+        rows.select(*AI_AUDIT_LOG.fieldNames()).write.mode("overwrite").parquet(_batch_dir(audit, batch_id))
         written_ids = spark.read.schema(AI_AUDIT_LOG).parquet(_batch_dir(audit, batch_id)).count()
-        spark.createDataFrame([(batch_id, first_id - 1 + written_ids)], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(_ledger(audit, batch_id))
+        _write_ledger(spark, audit, batch_id, first_id - 1 + written_ids)
     finally:
         checked.unpersist()
         batch.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -78,6 +79,23 @@ def test_copies_that_left_the_state_are_still_dropped(spark, tmp_out):
     assert spark.read.format("statestore").load(paths["ckpt"]).count() < 7  # the state forgets
 
 
+def test_batches_without_requests_write_nothing(spark, tmp_out):
+    from parishflow.operators import model as md
+    from parishflow.operators import scoring as sc
+    from parishflow.sources.schemas import FEATURE_COLUMNS, PETICION_RECOMENDACION
+
+    # A made-up model of one leaf, and made-up requests.
+    model = md.TreeModel("v", ["normal"], list(FEATURE_COLUMNS), [{"id": 0, "is_leaf": True, "class_weights": [1.0]}])
+    body = json.dumps(dict.fromkeys(sc.BODY_FIELDS, 1))
+    paths = [f"{tmp_out}/{k}" for k in ["out", "rejects", "audit"]]
+    for batch_id, ids in enumerate([[1, 2], [], [3]]):
+        rows = [(i, dt.datetime(2025, 1, 1), None, body) for i in ids]
+        stream.score_micro_batch(spark.createDataFrame(rows, PETICION_RECOMENDACION), batch_id, model, "v", *paths)
+    assert all(sorted(f.name for f in Path(p).glob("batch_id=*")) == ["batch_id=0", "batch_id=2"] for p in paths)
+    audit = spark.read.parquet(paths[2])
+    assert sorted((r["id"], r["batch_id"]) for r in audit.collect()) == [(1, 0), (2, 0), (3, 2)]
+
+
 def test_active_model_follows_the_registry_and_reuses_loaded_versions():
     loads = []
     published = ["v1"]
