@@ -142,25 +142,24 @@ def recommendation_reasons(valid: DataFrame, model: TreeModel) -> DataFrame:
     return model.explain(_as_inputs(valid, model), keep=["request_id"], called=BODY_FIELDS)
 
 
-def audit_rows(scored: DataFrame, valid: DataFrame, t: dt.datetime, first_id: int) -> DataFrame:
-    """Audit-table rows for scored requests, ids dense from ``first_id``.
+def audit_rows(scored: DataFrame, valid: DataFrame, t: dt.datetime, first_id: int | None = None) -> DataFrame:
+    """Audit-table rows for scored requests, ids dense from ``first_id``; without it they get no ids.
 
     ``accion`` records the action and the request it answered, which makes a
     scored request recognisable when the same batch is appended again.
     """
-    inputs = valid.select("request_id", F.to_json(F.struct(*BODY_FIELDS), {"ignoreNullFields": "false"}).alias("input"))
-    joined = scored.join(inputs, "request_id", "inner")
-    output = F.to_json(
-        F.struct("prediction", "confidence", "probabilities"), {"ignoreNullFields": "false"}
-    )
+    # The JSON texts are longer than the values, so they are written after the join.
+    joined = scored.join(valid.select("request_id", *BODY_FIELDS), "request_id", "inner")
     rows = joined.select(
         "request_id",
         F.coalesce(F.col("usuario"), F.lit("?")).alias("usuario"),
         F.lit(t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t).cast("timestamp").alias("fecha"),
         F.concat(F.lit(AUDIT_ACTION + ":"), F.col("request_id").cast("string")).alias("accion"),
-        "input",
-        output.alias("output"),
+        F.to_json(F.struct(*BODY_FIELDS), {"ignoreNullFields": "false"}).alias("input"),
+        F.to_json(F.struct("prediction", "confidence", "probabilities"), {"ignoreNullFields": "false"}).alias("output"),
         F.col("confidence").cast("decimal(5,2)").alias("confianza"),
     )
+    if first_id is None:
+        return rows.drop("request_id")
     with_ids = dense_ids(rows, ["request_id"], first_id)
     return with_ids.select("id", "usuario", "fecha", "accion", "input", "output", "confianza")

@@ -41,14 +41,14 @@ def write_rejects(checked: DataFrame, quarantine: str) -> None:
 
 
 def append_audit(spark: SparkSession, audit: str, rows: DataFrame) -> DataFrame:
-    """Append the audit rows of requests not recorded yet; returns the audit rows of all of ``rows``.
+    """Append the audit rows (without ids) of requests not recorded yet; returns the stored rows of all of ``rows``.
 
     Rows are recognised by accion, which names the request, so a request is recorded once,
     however often and whenever it is scored.  New ids continue above the table's largest id.
     """
     table = sinks.ensure_table(spark, audit, AI_AUDIT_LOG)
     rows = reusable(rows)
-    fresh = rows.drop("id").join(table.select("accion"), "accion", "left_anti")
+    fresh = rows.join(table.select("accion"), "accion", "left_anti")
     numbered = dense_ids(fresh, ["accion"], sinks.next_id(table)).select(*AI_AUDIT_LOG.fieldNames())
     numbered.write.mode("append").parquet(audit)
     recorded = spark.read.schema(AI_AUDIT_LOG).parquet(audit)
@@ -81,7 +81,7 @@ def recommend_batch(
     valid = checked.filter(F.col("valid"))
     scored = reusable(sc.recommend(valid, model, row["version_name"], run_at))
     if audit is not None:
-        append_audit(spark, audit, sc.audit_rows(scored, valid, run_at, 1))
+        append_audit(spark, audit, sc.audit_rows(scored, valid, run_at))
     return scored
 
 
@@ -111,10 +111,9 @@ def prediction_audit_log(
     row, model = active_model(spark, tables_dir, model_store, registry)
     valid = reusable(validate_recommendation_requests(spark, tables_dir).filter(F.col("valid")))
     scored = sc.recommend(valid, model, row["version_name"], run_at)
-    rows = sc.audit_rows(scored, valid, run_at, 1)
     if audit is None:
-        return rows
-    return append_audit(spark, audit, rows)
+        return sc.audit_rows(scored, valid, run_at, 1)
+    return append_audit(spark, audit, sc.audit_rows(scored, valid, run_at))
 
 
 def daily_recommendations(

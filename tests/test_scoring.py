@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parishflow.operators.drift import serving_skew
-from parishflow.operators.scoring import BODY_FIELDS
+from parishflow.operators.scoring import BODY_FIELDS, audit_rows
 from parishflow.plans import models, scoring
 
 
@@ -53,6 +53,28 @@ def test_batch_scores_each_valid_request_once_and_audits_once(spark, sf0001, sco
     assert table.filter(F.col("usuario") == "?").count() >= nulls
 
 
+def test_audit_rows_are_numbered_only_on_request(spark):
+    """Rows that get their ids when they are appended are joined, but not dealt out again to be numbered."""
+    inputs = ", ".join(f"{name} double" for name in BODY_FIELDS)
+    valid = spark.createDataFrame([(i, *[n + 0.5] * 9) for n, i in enumerate([1, 2, 2, None])], f"request_id long, {inputs}")
+    answers = [(1, "ana", "abrir"), (2, None, "abrir"), (2, "luz", "normal"), (None, "eva", "abrir")]
+    scored = spark.createDataFrame(
+        [(i, who, what, 0.75, {what: 0.75}) for i, who, what in answers],
+        "request_id long, usuario string, prediction string, confidence double, probabilities map<string,double>",
+    )
+    t = dt.datetime(2025, 3, 4)
+    plain, numbered = audit_rows(scored, valid, t), audit_rows(scored, valid, t, 7)
+    assert "id" not in plain.columns and sorted(r["id"] for r in numbered.collect()) == [7, 8, 9, 10, 11]
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, numbered.drop("id").collect()))
+    # A request without id has no audit row; a repeated id pairs each answer with each of its bodies.
+    assert sorted((r["accion"], r["usuario"], json.loads(r["input"])["consumo_7d"]) for r in plain.collect()) == [
+        ("recomendacion:1", "ana", 0.5), ("recomendacion:2", "?", 1.5), ("recomendacion:2", "?", 2.5),
+        ("recomendacion:2", "luz", 1.5), ("recomendacion:2", "luz", 2.5),
+    ]
+    plan = plain._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "to_json" not in plan.partition("Join")[2]
+
+
 def test_daily_recommendations_one_per_parish(spark, sf0001, scored_setup):
     _, store, registry = scored_setup
     recs = scoring.daily_recommendations(spark, sf0001, store, "2024-12-01", registry)
