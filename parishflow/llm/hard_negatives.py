op13_hard_negatives: merge new candidates only into the lists they enter

Symptom: Mining hard negatives took 520 CPU seconds per GB, 368 of them in Python workers.
Evidence: Half of the time in a profile went into sorting the best candidates of all anchors again for every few new ones; most of the rest converted single-precision scores to compare them with limits in double precision.
Fix: Each anchor has its own short list, only lists that get candidates are sorted, and limits are compared in the precision of the scores.
Effect: at 0.6 GB of input CPU 154 -> 157 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 15228 -> 698 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 1192 -> 30 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 128 -> 151 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -95,19 +95,33 @@ class BestScores:
     def __init__(self, anchors: Anchors, wanted: int):
         self.wanted, self.bands = wanted, anchors.low.shape[1]
         self.floor = anchors.low.copy()  # what a candidate must reach to count
-        self.slots, self.scores, self.ids = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.scores = np.full((anchors.low.size, wanted), -np.inf)  # anchor and band x place; -inf where there is none yet
+        self.ids = np.zeros(self.scores.shape, np.int64)
 
     def add(self, slots: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        slots, scores, ids = (np.concatenate(pair) for pair in ((self.slots, slots), (self.scores, scores), (self.ids, ids)))
+        """Merges new candidates into the lists of their anchors and bands; no other list is touched."""
+        changed, slots = np.unique(slots, return_inverse=True)
+        own_slots, own_scores, own_ids = self._filled(changed)
+        slots, scores, ids = (np.concatenate(pair) for pair in ((own_slots, slots), (own_scores, scores), (own_ids, ids)))
         order = np.lexsort((ids, -scores, slots))
         slots, scores, ids = slots[order], scores[order], ids[order]
         again = np.append(False, (np.diff(slots) == 0) & (np.diff(scores) == 0) & (np.diff(ids) == 0))  # repeated rows
         slots, scores, ids = slots[~again], scores[~again], ids[~again]
         places = np.arange(len(slots)) - np.searchsorted(slots, slots)
-        last = places == self.wanted - 1
-        np.maximum.at(self.floor.reshape(-1), slots[last], scores[last])
         kept = places < self.wanted
-        self.slots, self.scores, self.ids = slots[kept], scores[kept], ids[kept]
+        at = changed[slots[kept]], places[kept]
+        self.scores[at], self.ids[at] = scores[kept], ids[kept]
+        floor = self.floor.reshape(-1)
+        floor[changed] = np.maximum(floor[changed], self.scores[changed, -1])
+
+    def _filled(self, lists: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores, ids = self.scores[lists], self.ids[lists]
+        filled = scores > -np.inf
+        return np.nonzero(filled)[0], scores[filled], ids[filled]
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Slot (anchor and band), score and id of all candidates in the lists."""
+        return self._filled(slice(None))
 
 
 def walk(anchors: Anchors, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, best: BestScores, same: bool) -> int:
@@ -130,13 +144,15 @@ def walk(anchors: Anchors, ids: np.ndarray, labels: np.ndarray, vectors: np.ndar
             for part in np.array_split(walking, -(-len(walking) // STEP)):
                 scores = products(anchors.vectors[part], vectors[some])
                 fits = ((anchors.labels[part, None] == labels[some]) == same) & (anchors.ids[part, None] != ids[some])
+                # Scores in single precision are below 2**24, so rounding limits beyond that changes no comparison.
+                floor, high = best.floor[part].astype(scores.dtype), anchors.high[part].astype(scores.dtype)
                 for band in range(best.bands):
-                    inside = fits & (scores >= best.floor[part, band, None]) & (scores <= anchors.high[part, band, None])
-                    if inside.sum() > 4 * best.wanted * len(part) and len(some) > best.wanted:
+                    inside = fits & (scores >= floor[:, band, None]) & (scores <= high[:, band, None])
+                    if np.count_nonzero(inside) > 4 * best.wanted * len(part) and len(some) > best.wanted:
                         # Among many, only those that reach the last place wanted can stay.
                         last = np.partition(np.where(inside, scores, -np.inf), -best.wanted, axis=1)[:, -best.wanted, None]
                         inside &= scores >= last
-                    row, column = np.nonzero(inside)
+                    row, column = np.divmod(np.flatnonzero(inside), len(some))
                     if len(row):
                         best.add(part[row] * best.bands + band, scores[row, column].astype(np.float64), ids[some][column])
     return computed
@@ -165,8 +181,9 @@ def _search(rows: DataFrame, anchors: Anchors, steps: int, wanted: int, same: bo
                     waiting, size = [], 0
         if waiting:
             compare()
+        slots, scores, ids = best.found()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchors.ids[best.slots // best.bands]), pa.array((best.slots % best.bands).astype(np.int32)), pa.array(best.scores.astype(np.int64)), pa.array(best.ids)],
+            [pa.array(anchors.ids[slots // best.bands]), pa.array((slots % best.bands).astype(np.int32)), pa.array(scores.astype(np.int64)), pa.array(ids)],
             names=["anchor_id", "band", "score", "found_id"],
         )
 

@@ -71,3 +71,45 @@ def test_members_stop_early_where_vectors_form_groups():
     assert hn.walk(anchors, ids, labels, whole, best, True) < 0.7 * 2000 * 6000
     scores = np.where((labels[some, None] == labels) & (ids[some, None] != ids), whole[some] @ whole.T, -np.inf)
     assert (np.sort(best.scores.reshape(2000, 5))[np.argsort(anchors.ids)] == np.sort(scores)[:, -5:]).all()
+
+
+def anchors_of(ids, labels, vectors, low, high):
+    return hn.cluster_anchors(np.array(ids), np.array(labels), np.array(vectors, float), low, high)
+
+
+def test_new_candidates_leave_other_anchors_alone(monkeypatch):
+    """What a candidate costs depends on the lists that it enters, not on how many anchors there are."""
+    everything = np.full((1000, 1), np.inf)
+    best = hn.BestScores(anchors_of(range(1000), [0] * 1000, [[1, 0]] * 1000, -everything, everything), 3)
+    for score in (5.0, 7.0, 6.0):
+        best.add(np.arange(1000), np.full(1000, score), np.full(1000, int(score)))
+    sizes, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or sort(keys))
+    best.add(np.array([4, 4, 4]), np.array([6.0, 6.0, 1.0]), np.array([2, 2, 1]))  # a repeated row, and one too far down
+    assert sizes == [6]
+    slots, scores, ids = best.found()
+    assert len(slots) == 3000 and best.floor[4, 0] == 6 and best.floor[5, 0] == 5
+    assert [(s, i) for slot, s, i in zip(slots, scores, ids) if slot == 4] == [(7, 7), (6, 2), (6, 6)]
+
+
+def test_limits_hold_in_either_precision():
+    """Lists of short vectors are compared in single precision, also with limits that only doubles hold."""
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-40, 40, (400, 4)).astype(float)
+    vectors[200:210] *= 2.0**19 + 1
+    ids, labels = np.arange(400), draw.integers(0, 2, 400)
+    edge = np.array([[-np.inf, 900.0, 2.0**24 + 1]] * 50)
+    top = np.array([[np.inf, 1000.0, 2.0**31 + 1]] * 50)
+    anchors = anchors_of(ids[:50], labels[:50], vectors[:50], edge, top)
+    best = hn.BestScores(anchors, 3)
+    for part in (slice(0, 200), slice(200, 210), slice(210, 400)):
+        hn.walk(anchors, ids[part], labels[part], vectors[part], best, False)
+    slots, scores, found = best.found()
+    got = sorted(zip(anchors.ids[slots // 3].tolist(), (slots % 3).tolist(), (-scores).tolist(), found.tolist()))
+    expected = []
+    for anchor in range(50):
+        products = vectors @ vectors[anchor]
+        for band in range(3):
+            fits = (labels != labels[anchor]) & (products >= edge[0, band]) & (products <= top[0, band])
+            expected += [(anchor, band, s, i) for s, i in sorted((-products[i], int(i)) for i in ids[fits])[:3]]
+    assert got == sorted(expected)
