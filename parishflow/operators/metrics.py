@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reusable
+
 
 def confusion_counts(scored: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """(actual, predicted, n) over the union of ``labels`` and the labels present; zero cells included."""
-    counts = scored.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    # The few counts are needed for the labels present and for the cells; the rows are scored once for both.
+    counts = reusable(scored.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n")))
     present = counts.select(F.col("actual").alias("l")).union(counts.select(F.col("predicted").alias("l")))
     given = counts.sparkSession.createDataFrame([(label,) for label in labels], "l string") if labels else None
     all_labels = (present.union(given) if given is not None else present).distinct()

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from parishflow.operators import metrics as mt
 from parishflow.operators import model as md
 from parishflow.plans import models
 from parishflow.sources.schemas import FEATURE_COLUMNS
@@ -80,3 +81,24 @@ def test_retrain_registers_active_version(spark, sf0001, tmp_out):
     assert models.latest_model(spark, sf0001, store, registry).first()["version_name"] == "v20260506_070809"
     assert row["clases"].startswith('["') and row["dataset_size"] == spark.read.parquet(
         f"{sf0001}/features_parroquia_daily.parquet").count()
+
+
+def test_each_row_is_scored_once_for_the_confusion_matrix(spark):
+    """The labels present and the cells come from the same counts, whatever is computed from them."""
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(batches):
+        for batch in batches:
+            scored.add(batch.num_rows)
+            yield batch
+
+    pairs = [("a", "a"), ("a", "b"), ("a", "b"), (None, "a"), ("c", None)]
+    rows = spark.createDataFrame(pairs, "actual string, predicted string")
+    confusion = mt.confusion_counts(rows.mapInArrow(score, rows.schema), ["d"])
+    cells = {(r["actual"], r["predicted"]): r["n"] for r in confusion.collect()}
+    # Rows without a label fill no cell, but the label on their other side is listed.
+    assert len(cells) == 16 and {k: n for k, n in cells.items() if n} == {("a", "a"): 1, ("a", "b"): 2}
+    assert mt.summary_metrics(confusion).first()["n"] == 3
+    assert scored.value == len(pairs)
+    assert {tuple(r) for r in mt.confusion_counts(rows.limit(0), ["d"]).collect()} == {("d", "d", 0)}
+    assert mt.confusion_counts(rows.limit(0)).count() == 0
